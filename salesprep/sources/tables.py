@@ -17,6 +17,38 @@ CLAIMS = "return_claims"
 QUOTA = "region_quota"
 SOURCE_TABLES = FEEDS + (CLAIMS, QUOTA)
 
+# Column names and types of each source as delivered, for readers that must
+# not infer types (CSV files, workbooks, streams of files).
+SOURCE_SCHEMAS = {
+    "orders_central": (
+        "row_id bigint, order_id string, order_year int, order_month int, order_day int, "
+        "ship_year int, ship_month int, ship_day int, product_id string, product string, "
+        "state string, region string, sales string, quantity int, discounts double, profit double"
+    ),
+    "orders_west": (
+        "row_id bigint, order_id string, product_id string, region string, state string, "
+        "product_name string, sales double, quantity int, discount double, profit double, "
+        "order_date date, ship_date date"
+    ),
+    "orders_east": (
+        "row_id bigint, order_id string, product_id string, region string, state string, "
+        "product_name string, sales string, quantity string, discount string, profit string, "
+        "order_date string, ship_date string"
+    ),
+    "orders_south": (
+        "row_id bigint, ship_date date, order_date date, profit double, discount double, "
+        "quantity int, sales double, product_name string, state string, region string, "
+        "product_id string, order_id string"
+    ),
+    "return_claims": (
+        "claim_id bigint, order_id string, product_id string, return_reason string, "
+        "notes string, reported_at timestamp_ntz"
+    ),
+    "region_quota": (
+        "region string, y2014 bigint, y2015 bigint, y2016 bigint, y2017 bigint, y2018 bigint"
+    ),
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
