@@ -81,19 +81,22 @@ def inner_join(left: DataFrame, right: DataFrame, keys, suffix: str = "_right")
     return _join(left, right, keys, "inner", suffix)
 
 
-def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join that keeps rows with a NULL key out of the shuffle.
+def null_safe_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread: int = 1024
+) -> DataFrame:
+    """Left join whose rows with a NULL key do not pile up in one task.
 
-    NULL keys never match, yet a hash-partitioned join sends them all to one
-    task. Rows with any NULL key are split off, given NULL right columns and
-    unioned back, so only matchable rows are shuffled.
+    NULL keys never match, yet hash partitioning sends every such row to the
+    same task. A hidden extra join key spreads them: 0 for rows whose keys
+    are all present (and on the right side), and a hash of the row's values
+    between 1 and ``spread`` otherwise. Matches are unchanged and the left
+    side is scanned once.
     """
     keys = list(keys)
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    right_cols = [c for c in right.columns if c not in keys]
-    matched = left.filter(~any_null).join(right, keys, "left")
-    unmatched = left.filter(any_null).select(
-        *[F.col(c) for c in left.columns],
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols],
-    )
-    return matched.unionByName(unmatched.select(*matched.columns))
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)) + 1
+    salted = left.withColumn("__spread", F.when(any_null, row_hash).otherwise(F.lit(0).cast("bigint")))
+    # Zero for every right row, written so the optimizer cannot fold it into a
+    # constant and drop it from the join keys (which would re-gather NULLs).
+    right = right.withColumn("__spread", (F.length(F.col(keys[0])) * 0).cast("bigint"))
+    return salted.join(right, keys + ["__spread"], "left").drop("__spread")

@@ -7,7 +7,7 @@ claimed several times is still one line and nothing is multiplied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.functions.columns import discount_band
@@ -96,27 +96,29 @@ def approver_counts(claims: DataFrame) -> DataFrame:
 def most_claimed(lines: DataFrame, claims: DataFrame, k: int = TOP_CLAIMED_PRODUCTS) -> DataFrame:
     """The ``k`` products with the most distinct claims, with line counts.
 
-    The ranking is a global top-k (each task keeps its best ``k`` before the
-    merge). Only those ``k`` product ids are then matched against the order
-    lines; a list that short is safe to broadcast, so the line scan is
-    filtered in place and only ``k`` small groups are shuffled.
+    The ranking is a global top-k: each task keeps its best ``k`` before the
+    merge, so the ``k`` winners are all that reach the driver. Their ids
+    then filter the order-line scan directly (the filter is pushed into the
+    Parquet reader), and only those ``k`` small groups are counted.
     """
     counts = claims.groupBy("product_id").agg(F.countDistinct("claim_id").alias("claims"))
-    top = counts.orderBy(F.col("claims").desc(), F.col("product_id").asc()).limit(k)
-    top_ids = F.broadcast(top.select("product_id"))
+    top = counts.orderBy(F.col("claims").desc(), F.col("product_id").asc()).limit(k).collect()
+    spark = lines.sparkSession
+    ranked = spark.createDataFrame(
+        [(i + 1, r.product_id, r.claims) for i, r in enumerate(top)],
+        "rank int, product_id string, claims bigint",
+    )
+    ids = [r.product_id for r in top]
     line_counts = (
-        lines.join(top_ids, "product_id", "left_semi")
+        lines.filter(F.col("product_id").isin(ids))
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    ranked = top.join(line_counts, "product_id", "left").withColumn(
+    joined = ranked.join(line_counts, "product_id", "left").withColumn(
         "lines", F.coalesce(F.col("lines"), F.lit(0).cast("bigint"))
     )
-    rank = F.row_number().over(Window.orderBy(F.col("claims").desc(), F.col("product_id").asc()))
     rate = F.when(F.col("lines") != 0, F.col("claims") / F.col("lines"))
-    return ranked.select(
-        rank.alias("rank"), "product_id", "claims", "lines", rate.alias("claim_rate")
-    )
+    return joined.select("rank", "product_id", "claims", "lines", rate.alias("claim_rate"))
 
 
 def orphan_claims(lines: DataFrame, claims: DataFrame) -> DataFrame:

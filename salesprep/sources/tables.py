@@ -7,7 +7,7 @@ the columns a query does not use and pushes its filters into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,32 +60,58 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The six inputs of the order jobs as lazy DataFrames."""
-
-    central: DataFrame
-    west: DataFrame
-    east: DataFrame
-    south: DataFrame
-    claims: DataFrame
-    quota: DataFrame
+    """The six inputs of the order jobs as lazy DataFrames.
+
+    Built from a folder or the catalog, each input is only opened when a
+    query first uses it, so a query touching two tables lists and reads the
+    footers of two tables, not six.
+    """
+
+    def __init__(
+        self,
+        central: DataFrame | None = None,
+        west: DataFrame | None = None,
+        east: DataFrame | None = None,
+        south: DataFrame | None = None,
+        claims: DataFrame | None = None,
+        quota: DataFrame | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        self._frames = dict(zip(SOURCE_TABLES, (central, west, east, south, claims, quota)))
+        self._loader = loader
+
+    def get(self, name: str) -> DataFrame:
+        """The DataFrame of source ``name`` (``orders_central`` ...)."""
+        df = self._frames.get(name)
+        if df is None:
+            if self._loader is None:
+                raise ValueError(f"source {name} is not available")
+            df = self._frames[name] = self._loader(name)
+        return df
+
+    central = property(lambda self: self.get("orders_central"))
+    west = property(lambda self: self.get("orders_west"))
+    east = property(lambda self: self.get("orders_east"))
+    south = property(lambda self: self.get("orders_south"))
+    claims = property(lambda self: self.get(CLAIMS))
+    quota = property(lambda self: self.get(QUOTA))
 
     def feeds(self) -> dict[str, DataFrame]:
         """Feed table name to its raw DataFrame."""
-        return dict(zip(FEEDS, (self.central, self.west, self.east, self.south)))
+        return {name: self.get(name) for name in FEEDS}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
-        """Read all six tables from Parquet files in ``folder``."""
-        return cls(*[read_table(spark, folder, n) for n in SOURCE_TABLES])
+        """Read the tables from Parquet files in ``folder`` as they are needed."""
+        return cls(loader=lambda name: read_table(spark, folder, name))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: dict[str, str] | None = None) -> Sources:
-        """Read all six tables from the catalog.
+        """Read the tables from the catalog as they are needed.
 
         ``names`` maps a source name (``orders_central`` ...) to its table
         name; unlisted sources are read under their own name.
         """
         names = names or {}
-        return cls(*[scan_table(spark, names.get(n, n)) for n in SOURCE_TABLES])
+        return cls(loader=lambda name: scan_table(spark, names.get(name, name)))
