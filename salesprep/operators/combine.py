@@ -82,19 +82,27 @@ def inner_join(left: DataFrame, right: DataFrame, keys, suffix: str = "_right")
 
 
 def null_safe_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread: int = 1024
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] | None = None,
+    spread: int = 1024,
 ) -> DataFrame:
     """Left join whose rows with a NULL key do not pile up in one task.
 
     NULL keys never match, yet hash partitioning sends every such row to the
     same task. A hidden extra join key spreads them: 0 for rows whose keys
-    are all present (and on the right side), and a hash of the row's values
-    between 1 and ``spread`` otherwise. Matches are unchanged and the left
-    side is scanned once.
+    are all present (and for every right row), and a hash of the row's
+    ``spread_by`` columns between 1 and ``spread`` otherwise (all left
+    columns by default; name a cheap identifying column such as ``row_id``
+    so the scan still reads only the columns the query needs). Matches are
+    unchanged and the left side is scanned once. Identical rows hash alike;
+    adaptive execution's skew-join splitting covers such a hot group.
     """
     keys = list(keys)
+    by = list(spread_by) if spread_by else list(left.columns)
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)) + 1
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(spread)) + 1
     salted = left.withColumn("__spread", F.when(any_null, row_hash).otherwise(F.lit(0).cast("bigint")))
     # Zero for every right row, written so the optimizer cannot fold it into a
     # constant and drop it from the join keys (which would re-gather NULLs).

@@ -4,8 +4,11 @@
 ``returns_detail`` keeps every claim (the file job's detail table). Both are
 equi-joins on ``(order_id, product_id)``: Spark shuffles both sides on that
 pair, a fine-grained key, so even the hot product spreads over many tasks.
-Order lines with a NULL order id cannot match and are kept out of the
-shuffle (see :func:`salesprep.operators.combine.null_safe_left_join`).
+Order lines with a NULL order id cannot match; a hidden salt key spreads
+them over the shuffle instead of gathering them in one task (see
+:func:`salesprep.operators.combine.null_safe_left_join`). When the claims
+are small enough, Spark broadcasts them by their measured size and the
+lines are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -77,7 +80,7 @@ def detail_with_claims(
     """
     kept = keep_outside_discount_range(with_filled_discount(lines), excluded)
     claim_side = claims.select(*CLAIM_COLUMNS)
-    joined = null_safe_left_join(kept, claim_side, list(JOIN_KEYS))
+    joined = null_safe_left_join(kept, claim_side, list(JOIN_KEYS), spread_by=["row_id"])
     derived = joined.withColumns(
         {
             "returned": label_when(presence_flag("return_reason")),

@@ -43,7 +43,8 @@ def flag_returned(lines: DataFrame, claims: DataFrame) -> DataFrame:
     """Add boolean ``is_returned`` to each line without multiplying rows.
 
     A line is returned when a claim with a non-NULL reason has its order id
-    and product id. Lines with a NULL key never match and skip the shuffle.
+    and product id. Lines with a NULL key never match and are spread over
+    the shuffle rather than gathered in one task.
     """
-    flagged = null_safe_left_join(lines, returned_keys(claims), list(JOIN_KEYS))
+    flagged = null_safe_left_join(lines, returned_keys(claims), list(JOIN_KEYS), spread_by=["row_id"])
     return flagged.withColumn("is_returned", F.coalesce(F.col("is_returned"), F.lit(False)))
