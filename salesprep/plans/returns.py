@@ -121,6 +121,15 @@ def most_claimed(lines: DataFrame, claims: DataFrame, k: int = TOP_CLAIMED_PRODU
     return joined.select("rank", "product_id", "claims", "lines", rate.alias("claim_rate"))
 
 
+def claims_by_month(detail: DataFrame) -> DataFrame:
+    """Distinct claims and claimed sales per region and month of report."""
+    month = F.trunc(F.to_date("reported_at"), "month")
+    return detail.withColumn("report_month", month).groupBy("region", "report_month").agg(
+        F.countDistinct("claim_id").alias("claims"),
+        F.sum("sales").alias("claimed_sales"),
+    )
+
+
 def orphan_claims(lines: DataFrame, claims: DataFrame) -> DataFrame:
     """Claims matching no order line; ``known_order`` tells if the order exists."""
     keyed = lines.filter(F.col("order_id").isNotNull())
@@ -176,6 +185,11 @@ def claim_lag_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return lag_by_reason(build_returns_detail(Sources.from_folder(spark, folder)))
 
 
+def monthly_claims_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims and claimed sales per region and report month (file job detail)."""
+    return claims_by_month(build_returns_detail(Sources.from_folder(spark, folder)))
+
+
 def approver_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Claims per approver named in the notes, with first and last report time."""
     return approver_counts(Sources.from_folder(spark, folder).claims)

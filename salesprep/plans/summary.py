@@ -16,6 +16,8 @@ from salesprep.sources.tables import Sources
 QUOTA_YEARS = (2014, 2015, 2016, 2017, 2018)
 # Years the catalog job compares against quota.
 SUMMARY_YEARS = (2015, 2016, 2017, 2018)
+# Years the file job unpivots from the quota sheet, kept as text labels.
+FILE_QUOTA_YEARS = (2014, 2015, 2016, 2017)
 
 ANNUAL_KEYS = ("region", "year_of_sale")
 ANNUAL_SUMS = {"total_profit": "profit", "total_sales": "sales", "total_quantity": "quantity"}
@@ -29,6 +31,13 @@ def long_quota(quota: DataFrame, years: Sequence[int] = QUOTA_YEARS) -> DataFram
     return long.select("region", "year", F.col("quota").cast("bigint").alias("quota"))
 
 
+def long_quota_labels(quota: DataFrame, years: Sequence[int] = FILE_QUOTA_YEARS) -> DataFrame:
+    """The file job's unpivot: (region, year as text, quota) for ``years``."""
+    present = [y for y in years if f"y{y}" in quota.columns]
+    long = unpivot(quota, ["region"], {f"y{y}": y for y in present}, "year", "quota", "string")
+    return long.select("region", "year", F.col("quota").cast("bigint").alias("quota"))
+
+
 def annual_totals(detail: DataFrame) -> DataFrame:
     """Profit, sales and quantity sums and the mean discount per region and year.
 
@@ -72,6 +81,11 @@ def quota_long(spark: SparkSession, folder: str) -> DataFrame:
     return long_quota(Sources.from_folder(spark, folder).quota)
 
 
+def file_quota_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The quota sheet unpivoted as the file job does: 2014 to 2017, text years."""
+    return long_quota_labels(Sources.from_folder(spark, folder).quota)
+
+
 def annual_vs_quota(spark: SparkSession, folder: str) -> DataFrame:
     """Annual totals per region beside the quota for 2015 to 2018."""
     return build_annual_vs_quota(Sources.from_folder(spark, folder))
