@@ -50,3 +50,10 @@ def test_null_keys_spread_over_the_join_shuffle(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "__spread" in text and "SortMergeJoin" in text
+
+
+def test_command_line_lists_reports():
+    from salesprep.__main__ import reports_by_name
+
+    names = reports_by_name()
+    assert {"annual_vs_quota", "sales_detail", "top_products_by_sales", "catalog_etl_job"} <= set(names)
