@@ -51,8 +51,15 @@ SOURCE_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet`` (a file or a folder of files).
+
+    Known sources are read with their declared schema, which skips reading
+    file footers on the driver to infer it and ignores extra columns.
+    """
+    reader = spark.read
+    if name in SOURCE_SCHEMAS:
+        reader = reader.schema(SOURCE_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
