@@ -142,7 +142,7 @@ def running_totals(lines: DataFrame) -> DataFrame:
 def year_shares(lines: DataFrame) -> DataFrame:
     totals = yearly_totals(lines.filter(F.col("order_date").isNotNull()))
     w = Window.partitionBy("year_of_sale")
-    share = F.col("total_sales") / F.sum("total_sales").over(w)
+    share = F.try_divide(F.col("total_sales"), F.sum("total_sales").over(w))
     return totals.select("region", "year_of_sale", "total_sales", share.alias("share"))
 
 

@@ -25,7 +25,7 @@ def _returned_lines(src: Sources) -> DataFrame:
 
 
 def _rate(returned, lines):
-    return returned / lines
+    return F.try_divide(returned, lines)
 
 
 def rate_by_region_year(flagged: DataFrame) -> DataFrame:
