@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesprep.operators.combine import null_safe_left_join
 from salesprep.plans import detail, feeds, quality, reports, returns, summary
 
 
@@ -57,3 +59,24 @@ def test_command_line_lists_reports():
 
     names = reports_by_name()
     assert {"annual_vs_quota", "sales_detail", "top_products_by_sales", "catalog_etl_job"} <= set(names)
+
+
+def test_null_keys_do_not_gather_in_one_task(spark):
+    # made-up lines: a third of them have no order id
+    rows = [(i, None if i % 3 == 0 else f"o{i}", "p1") for i in range(6000)]
+    left = spark.createDataFrame(rows, "row_id bigint, order_id string, product_id string")
+    right = spark.createDataFrame([(f"o{i}", "p1", i) for i in range(0, 6000, 7)],
+                                  "order_id string, product_id string, claim_id bigint")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "16"}
+    old = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        joined = null_safe_left_join(left, right, ["order_id", "product_id"], spread_by=["row_id"])
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 6000
+        assert max(sizes) < 2000 / 4
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
