@@ -50,25 +50,42 @@ def publish_outputs(
     outputs: Mapping[str, DataFrame],
     shared: DataFrame | None = None,
     format: str = "parquet",
+    locations: Mapping[str, str] | None = None,
 ) -> None:
     """Write several tables that derive from one shared input, computed once.
 
     The shared input is persisted (memory, spilling to disk) and forced
     before the first write, so every output reads the same rows and the
-    joins behind it run once. It is released afterwards, also on error.
+    joins behind it run once, and a failure while computing it leaves every
+    table untouched. It is released afterwards, also on error.
+
+    ``locations`` may give a table its own folder: the table is then
+    external, and a rerun after a write stopped part-way overwrites whatever
+    that write left in the folder.
     """
+    locations = locations or {}
     if shared is not None:
         shared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if shared is not None:
             shared.write.format("noop").mode("overwrite").save()
         for name, df in outputs.items():
-            write_table(df, name, format)
+            write_table(df, name, format, path=locations.get(name))
     finally:
         if shared is not None:
             shared.unpersist()
 
 
+def table_locations(spark: SparkSession, names: Iterable[str]) -> dict[str, str]:
+    """A stable folder per table inside its database's location."""
+    out = {}
+    for name in names:
+        database, _, table = name.rpartition(".")
+        root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        out[name] = f"{root.rstrip('/')}/{table}"
+    return out
+
+
 def write_partitioned(df: DataFrame, path: str, cols: Iterable[str], format: str = "parquet") -> None:
     """Write ``df`` as a folder partitioned by ``cols``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite).
