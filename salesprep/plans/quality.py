@@ -67,6 +67,7 @@ def feed_conflicts(feed_lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(feed_lines: DataFrame) -> DataFrame:
+    """(feed, order, product) groups of more than one row, with distinct row ids."""
     keyed = feed_lines.filter(F.col("order_id").isNotNull())
     groups = keyed.groupBy("feed", "order_id", "product_id").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("row_id").alias("distinct_rows")
@@ -257,6 +258,7 @@ def coverage_gaps(detail: DataFrame, quota_rows: DataFrame, years=SUMMARY_YEARS)
 
 
 def state_coverage(src: Sources) -> DataFrame:
+    """Delivered state values with row counts and whether each dictionary maps them."""
     states = reduce(DataFrame.unionByName, [df.select("state") for df in src.feeds().values()])
     counts = states.groupBy("state").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select(

@@ -39,12 +39,14 @@ def _safe_ratio(num, den):
 
 
 def days_to_ship_rows(lines: DataFrame) -> DataFrame:
+    """Each line's dates, days to ship and sale year."""
     return with_sale_year(with_days_to_ship(lines)).select(
         "row_id", "order_date", "ship_date", "days_to_ship", "year_of_sale"
     )
 
 
 def anomalies(lines: DataFrame, limit_days: int = ANOMALY_SHIPPING_DAYS) -> DataFrame:
+    """Lines shipped before their order date (early) or more than ``limit_days`` after (slow)."""
     d = with_days_to_ship(lines).filter(
         F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
     )
@@ -56,6 +58,7 @@ def anomalies(lines: DataFrame, limit_days: int = ANOMALY_SHIPPING_DAYS) -> Data
 
 
 def excluded_lines(lines: DataFrame, excluded=EXCLUDED_DISCOUNT) -> DataFrame:
+    """Lines whose filled discount lies in the excluded closed range."""
     low, high = excluded
     d = with_filled_discount(lines).filter(F.col("discount").between(low, high))
     return d.select("row_id", "order_id", "product_id", "region", "sales", "discount")
@@ -65,6 +68,7 @@ def excluded_lines(lines: DataFrame, excluded=EXCLUDED_DISCOUNT) -> DataFrame:
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
+    """Lines, sales, profit and units per region and order month."""
     return (
         with_month(lines)
         .groupBy("region", "month")
@@ -78,6 +82,7 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 
 
 def state_totals(lines: DataFrame) -> DataFrame:
+    """Lines, sales and profit per region and state as the values stand."""
     return lines.groupBy("region", "state").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("sales").alias("total_sales"),
@@ -105,6 +110,7 @@ def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def yearly_totals(lines: DataFrame) -> DataFrame:
+    """Sales per region and sale year."""
     return (
         with_sale_year(lines)
         .groupBy("region", "year_of_sale")
@@ -140,6 +146,7 @@ def running_totals(lines: DataFrame) -> DataFrame:
 
 
 def year_shares(lines: DataFrame) -> DataFrame:
+    """Each region's share of its year's sales (a window over the yearly totals)."""
     totals = yearly_totals(lines.filter(F.col("order_date").isNotNull()))
     w = Window.partitionBy("year_of_sale")
     share = F.try_divide(F.col("total_sales"), F.sum("total_sales").over(w))
@@ -147,6 +154,7 @@ def year_shares(lines: DataFrame) -> DataFrame:
 
 
 def per_order(lines: DataFrame) -> DataFrame:
+    """Lines, products, units, sales, profit, dates and regions per order id."""
     return (
         lines.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -164,6 +172,7 @@ def per_order(lines: DataFrame) -> DataFrame:
 
 
 def losing_orders(lines: DataFrame) -> DataFrame:
+    """Orders whose summed profit is negative, with sales, deepest discount and lines."""
     totals = (
         lines.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -178,6 +187,7 @@ def losing_orders(lines: DataFrame) -> DataFrame:
 
 
 def band_profit(lines: DataFrame) -> DataFrame:
+    """Lines, sales, profit and margin per region and discount band."""
     totals = (
         lines.withColumn("band", discount_band("discount"))
         .groupBy("region", "band")
@@ -217,6 +227,7 @@ def year_pivot(lines: DataFrame, years=PIVOT_YEARS) -> DataFrame:
 
 
 def weekday_totals(lines: DataFrame) -> DataFrame:
+    """Lines and sales per region and order weekday, 1 for Monday to 7 for Sunday."""
     dated = lines.filter(F.col("order_date").isNotNull())
     weekday = (F.weekday("order_date") + 1).cast("int")
     return (
@@ -227,6 +238,7 @@ def weekday_totals(lines: DataFrame) -> DataFrame:
 
 
 def product_totals(lines: DataFrame) -> DataFrame:
+    """Lines, units, sales, profit and margin per product."""
     totals = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("total_quantity"),
@@ -237,6 +249,7 @@ def product_totals(lines: DataFrame) -> DataFrame:
 
 
 def date_ranges(lines: DataFrame) -> DataFrame:
+    """Per region: lines, distinct orders, first and last order date, undated lines."""
     return lines.groupBy("region").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("order_id").alias("orders"),
@@ -254,7 +267,9 @@ def order_sizes(feed_lines: DataFrame) -> DataFrame:
     ties to the smallest text.
     """
     keyed = feed_lines.filter(F.col("order_id").isNotNull())
-    per_line = keyed.groupBy("order_id", "feed", "row_id").agg(F.first("region", ignorenulls=True).alias("region"))
+    per_line = keyed.groupBy("order_id", "feed", "row_id").agg(
+        F.first("region", ignorenulls=True).alias("region")
+    )
     per_region = per_line.groupBy("order_id", "region").agg(F.count(F.lit(1)).alias("n"))
     ordering = F.when(F.col("region").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("region")))
     per_order_ = per_region.groupBy("order_id").agg(
@@ -264,6 +279,7 @@ def order_sizes(feed_lines: DataFrame) -> DataFrame:
 
 
 def delay_stats(lines: DataFrame, slow_days: int = SLOW_SHIPPING_DAYS) -> DataFrame:
+    """Days-to-ship statistics per region and year over lines with both dates."""
     d = with_sale_year(with_days_to_ship(lines)).filter(
         F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
     )
@@ -278,6 +294,7 @@ def delay_stats(lines: DataFrame, slow_days: int = SLOW_SHIPPING_DAYS) -> DataFr
 
 
 def attainment(summary: DataFrame) -> DataFrame:
+    """Sales over quota (attainment) and quota minus sales (gap) per summary row."""
     ratio = _safe_ratio(F.col("total_sales"), F.col("quota"))
     gap = F.col("quota") - F.col("total_sales")
     return summary.select(

@@ -29,6 +29,7 @@ def _rate(returned, lines):
 
 
 def rate_by_region_year(flagged: DataFrame) -> DataFrame:
+    """Lines, returned lines and return rate per region and sale year."""
     totals = with_sale_year(flagged).groupBy("region", "year_of_sale").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("is_returned"), 1)).alias("returned_lines"),
@@ -37,6 +38,7 @@ def rate_by_region_year(flagged: DataFrame) -> DataFrame:
 
 
 def rate_by_band(flagged: DataFrame) -> DataFrame:
+    """Lines, returned lines and return rate per discount band."""
     totals = (
         flagged.withColumn("band", discount_band("discount"))
         .groupBy("band")
@@ -49,6 +51,7 @@ def rate_by_band(flagged: DataFrame) -> DataFrame:
 
 
 def net_sales(flagged: DataFrame) -> DataFrame:
+    """Gross, returned and net sales per region and sale year (0 when nothing sums)."""
     zero = F.lit(0.0)
     totals = with_sale_year(flagged).groupBy("region", "year_of_sale").agg(
         F.coalesce(F.sum("sales"), zero).alias("gross_sales"),
@@ -58,6 +61,7 @@ def net_sales(flagged: DataFrame) -> DataFrame:
 
 
 def reasons_summary(detail: DataFrame) -> DataFrame:
+    """Distinct claims, rows and returned sales per region and return reason."""
     return detail.groupBy("region", "return_reason").agg(
         F.countDistinct("claim_id").alias("claims"),
         F.count(F.lit(1)).alias("rows"),
@@ -66,6 +70,7 @@ def reasons_summary(detail: DataFrame) -> DataFrame:
 
 
 def by_state(detail: DataFrame) -> DataFrame:
+    """Distinct claims, returned sales and units per state."""
     return detail.groupBy("state").agg(
         F.countDistinct("claim_id").alias("claims"),
         F.sum("sales").alias("returned_sales"),
@@ -74,6 +79,7 @@ def by_state(detail: DataFrame) -> DataFrame:
 
 
 def lag_by_reason(detail: DataFrame) -> DataFrame:
+    """Days from shipment to the claim's report date, summarised per reason."""
     lag = F.datediff(F.to_date("reported_at"), F.col("ship_date"))
     shipped = detail.filter(F.col("ship_date").isNotNull()).withColumn("lag", lag)
     return shipped.groupBy("return_reason").agg(
@@ -85,6 +91,7 @@ def lag_by_reason(detail: DataFrame) -> DataFrame:
 
 
 def approver_counts(claims: DataFrame) -> DataFrame:
+    """Distinct claims and first and last report time per approver in the notes."""
     with_approver = claims.withColumn("approver", notes_parts(F.col("notes"))["approver"])
     return with_approver.groupBy("approver").agg(
         F.countDistinct("claim_id").alias("claims"),
@@ -143,6 +150,7 @@ def orphan_claims(lines: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def repeated_claims(claims: DataFrame) -> DataFrame:
+    """Order lines with more than one claim row, re-deliveries told from new claims."""
     groups = claims.groupBy(*JOIN_KEYS).agg(
         F.count(F.lit(1)).alias("claims"),
         F.countDistinct("claim_id").alias("distinct_claims"),
