@@ -104,7 +104,8 @@ def null_safe_left_join(
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(spread)) + 1
     salted = left.withColumn("__spread", F.when(any_null, row_hash).otherwise(F.lit(0).cast("bigint")))
-    # Zero for every right row, written so the optimizer cannot fold it into a
-    # constant and drop it from the join keys (which would re-gather NULLs).
-    right = right.withColumn("__spread", (F.length(F.col(keys[0])) * 0).cast("bigint"))
+    # Zero for every right row, written as a nullable expression of the key so
+    # the optimizer cannot fold it into a constant and drop it from the join
+    # keys (which would gather the NULL-key rows again); the tests check this.
+    right = right.withColumn("__spread", (F.length(F.col(keys[0]).cast("string")) * 0).cast("bigint"))
     return salted.join(right, keys + ["__spread"], "left").drop("__spread")
