@@ -18,7 +18,8 @@ QUOTA = "region_quota"
 SOURCE_TABLES = FEEDS + (CLAIMS, QUOTA)
 
 # Column names and types of each source as delivered, for readers that must
-# not infer types (CSV files, workbooks, streams of files).
+# not infer types (CSV files, workbooks, streams of files). Claim report
+# times are stored without a time zone and read as UTC timestamps.
 SOURCE_SCHEMAS = {
     "orders_central": (
         "row_id bigint, order_id string, order_year int, order_month int, order_day int, "
@@ -42,7 +43,7 @@ SOURCE_SCHEMAS = {
     ),
     "return_claims": (
         "claim_id bigint, order_id string, product_id string, return_reason string, "
-        "notes string, reported_at timestamp_ntz"
+        "notes string, reported_at timestamp"
     ),
     "region_quota": (
         "region string, y2014 bigint, y2015 bigint, y2016 bigint, y2017 bigint, y2018 bigint"

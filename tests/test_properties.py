@@ -37,7 +37,7 @@ def as_lines(spark, rows):
 def as_claims(spark, rows):
     df = spark.createDataFrame(rows, "claim_id bigint, order_id string, product_id string, return_reason string")
     return df.select("*", F.lit("Box - Desk A").alias("notes"),
-                     F.lit("2016-02-01 10:00:00").cast("timestamp_ntz").alias("reported_at"))
+                     F.lit("2016-02-01 10:00:00").cast("timestamp").alias("reported_at"))
 
 
 @SETTINGS
