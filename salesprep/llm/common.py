@@ -125,3 +125,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator
         held = rows.slice(cut)
     if held is not None and held.num_rows:
         yield held
+
+
+BROADCAST_IDS = 1_000_000
+
+
+def without(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
+    """``docs`` whose ``key`` is not among ``rejected``; those without a key stay.
+
+    Up to a million rejected keys go to every task; more are joined by shuffle.
+    """
+    ids = saved(rejected.select(key).distinct())
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_anti")
