@@ -64,6 +64,24 @@ def _spread_labels(cells: DataFrame, shards: int, quota: float) -> DataFrame:
     return saved(cells)
 
 
+def _within(cells: DataFrame, quota: float) -> DataFrame:
+    """Leave out cells, chosen by hash, until no shard is over its quota.
+
+    Their documents are placed anew, together with those without links.
+    """
+    turn = 0
+    while True:
+        loads = {r.shard: r.bytes for r in cells.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
+        over = {shard: load for shard, load in loads.items() if load > quota}
+        if not over:
+            return cells
+        kept = F.lit(1.0)
+        for shard, load in over.items():
+            kept = F.when(F.col("shard") == shard, 0.98 * quota / load).otherwise(kept)
+        turn += 1
+        cells = saved(cells.where(_hashed(1 << 20, F.lit(-turn), "link", "piece", "origin") < kept * (1 << 20)))
+
+
 def _fill(classes: pd.DataFrame, loads: list[float]) -> np.ndarray:
     """Share documents out by size, largest first, each to the emptiest shard.
 
@@ -116,12 +134,7 @@ def shard_documents(docs: DataFrame, key: str, size: str, link: list[str], shard
         shards,
         quota,
     )
-    # what is over the quota after all is placed anew with the documents without links
-    loads = {r.shard: r.bytes for r in settled.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
-    kept = F.lit(1.0)
-    for shard, load in loads.items():
-        kept = F.when(F.col("shard") == shard, min(1.0, quota / load)).otherwise(kept)
-    settled = settled.where(_hashed(1 << 20, "link", "piece", "origin") < kept * (1 << 20))
+    settled = _within(settled, quota)
     placed = saved(known.join(settled.drop("bytes"), ["link", "piece", "origin"], "left").select(*docs.columns, "shard"))
     full = {r.shard: r.bytes for r in placed.groupBy("shard").agg(F.sum(size).alias("bytes")).collect()}
 

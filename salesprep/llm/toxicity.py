@@ -290,7 +290,7 @@ def fit(labelled: DataFrame, text: str, label: str, key: str) -> ToxicityModel:
                 for half in (0, 1):
                     own = frame[frame["group"] // 2 == half]
                     seen = ToxicityModel(other[half], network).summaries(own["text"])
-                    yield pd.DataFrame({"label": own["group"] % 2, "seen": list(seen)})
+                    yield pd.DataFrame({"label": own["group"] % 2, "seen": pd.Series(list(seen), own.index, object)})
 
         seen = rows.mapInPandas(summaries, "label int, seen array<double>").toPandas()
         model = ToxicityModel(both, network)
