@@ -14,13 +14,13 @@ ColumnOrName = Column | str
 
 # A plain decimal literal with optional sign, decimal point and exponent,
 # such as "-12.50", "+3", ".5" or "1.2345E+03".
-SIGNED_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SIGNED_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A decimal number with an optional leading minus and no exponent.
-DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # A whole number with an optional leading minus.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 # An ISO calendar date written as yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -88,12 +88,15 @@ def plain_number(col: ColumnOrName, to: str = "double") -> Column:
 
 
 def parse_number(col: ColumnOrName, to: str = "double", keep_sign: bool = False) -> Column:
-    """Digits-and-dots rule; with ``keep_sign`` a leading minus survives."""
-    value = digits_and_dots_number(col, to)
-    if not keep_sign:
-        return value
-    negative = F.trim(_col(col)).startswith("-")
-    return F.when(negative, -value).otherwise(value)
+    """Digits-and-dots rule for text; with ``keep_sign`` a leading minus survives.
+
+    A column that holds numbers already is only converted.
+    """
+    text = _col(col).cast("string")
+    value = digits_and_dots_number(text, to)
+    if keep_sign:
+        value = F.when(F.trim(text).startswith("-"), -value).otherwise(value)
+    return F.when(F.typeof(_col(col)) == "string", value).otherwise(_col(col).try_cast(to))
 
 
 def strict_decimal(col: ColumnOrName, to: str = "double") -> Column:
@@ -147,8 +150,8 @@ def map_values_expr(col: ColumnOrName, mapping: dict) -> Column:
 
 
 def fill_null(col: ColumnOrName, value) -> Column:
-    """Replace only NULL with ``value``."""
-    return F.coalesce(_col(col), F.lit(value))
+    """Replace only NULL with ``value``, a plain value or a column."""
+    return F.coalesce(_col(col), value if isinstance(value, Column) else F.lit(value))
 
 
 def discount_band(discount: ColumnOrName) -> Column:

@@ -54,8 +54,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
 
 
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace only NULLs in the named columns, whatever their type."""
-    return df.withColumns({c: fill_null(F.col(f"`{c}`"), v) for c, v in defaults.items()})
+    """Replace only NULLs in the named columns, which keep their types."""
+    filled = {c: F.lit(v).cast(df.schema[c].dataType) for c, v in defaults.items()}
+    return df.withColumns({c: fill_null(F.col(f"`{c}`"), v) for c, v in filled.items()})
 
 
 def map_values(df: DataFrame, col: str, mapping: Mapping) -> DataFrame:

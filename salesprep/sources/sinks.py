@@ -10,18 +10,18 @@ cluster can reach.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    Where that is not set, a folder in the warehouse, which is shared too.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -47,33 +47,22 @@ def write_table(df: DataFrame, name: str, format: str = "parquet", path: str | N
 
 
 def publish_outputs(
-    outputs: Mapping[str, DataFrame],
-    shared: DataFrame | None = None,
+    outputs: Mapping[str, DataFrame | Callable[[], DataFrame]],
     format: str = "parquet",
     locations: Mapping[str, str] | None = None,
 ) -> None:
-    """Write several tables that derive from one shared input, computed once.
+    """Replace several tables, one after the other.
 
-    The shared input is persisted (memory, spilling to disk) and forced
-    before the first write, so every output reads the same rows and the
-    joins behind it run once, and a failure while computing it leaves every
-    table untouched. It is released afterwards, also on error.
+    An output may be a function: it is called once the tables before it are
+    written, so it can read them instead of computing their rows again.
 
     ``locations`` may give a table its own folder: the table is then
     external, and a rerun after a write stopped part-way overwrites whatever
     that write left in the folder.
     """
-    locations = locations or {}
-    if shared is not None:
-        shared.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if shared is not None:
-            shared.write.format("noop").mode("overwrite").save()
-        for name, df in outputs.items():
-            write_table(df, name, format, path=locations.get(name))
-    finally:
-        if shared is not None:
-            shared.unpersist()
+    for name, output in outputs.items():
+        df = output() if callable(output) else output
+        write_table(df, name, format, path=(locations or {}).get(name))
 
 
 def table_locations(spark: SparkSession, names: Iterable[str]) -> dict[str, str]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The four regional order feeds, in the order the jobs union them.
 FEEDS = ("orders_central", "orders_west", "orders_east", "orders_south")
@@ -18,8 +19,7 @@ QUOTA = "region_quota"
 SOURCE_TABLES = FEEDS + (CLAIMS, QUOTA)
 
 # Column names and types of each source as delivered, for readers that must
-# not infer types (CSV files, workbooks, streams of files). Claim report
-# times are stored without a time zone and read as UTC timestamps.
+# not infer types (CSV files, workbooks, streams of files).
 SOURCE_SCHEMAS = {
     "orders_central": (
         "row_id bigint, order_id string, order_year int, order_month int, order_day int, "
@@ -57,10 +57,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Known sources are read with their declared schema, which skips reading
     file footers on the driver to infer it and ignores extra columns.
     """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if name == CLAIMS:
+        return typed_claims(spark.read.parquet(path))
     reader = spark.read
     if name in SOURCE_SCHEMAS:
         reader = reader.schema(SOURCE_SCHEMAS[name])
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return reader.parquet(path)
+
+
+def typed_claims(claims: DataFrame) -> DataFrame:
+    """Return claims with report times as timestamps of the session's time zone.
+
+    Offices store the wall-clock time without a zone, so its date must not
+    change with the zone of the session that reads it.
+    """
+    return claims.withColumn("reported_at", F.col("reported_at").cast("timestamp"))
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
@@ -122,4 +134,9 @@ class Sources:
         name; unlisted sources are read under their own name.
         """
         names = names or {}
-        return cls(loader=lambda name: scan_table(spark, names.get(name, name)))
+
+        def load(name: str) -> DataFrame:
+            table = scan_table(spark, names.get(name, name))
+            return typed_claims(table) if name == CLAIMS else table
+
+        return cls(loader=load)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from salesprep.functions import columns as C
 from salesprep.functions import (
     date_from_parts,
     digits_and_dots_number,
@@ -185,3 +186,24 @@ def test_joins_multiply_and_never_match_null(spark):
     quota = spark.createDataFrame([("o1", 7)], "key string, q int")
     inner = inner_join(lines, quota, {"order_id": "key"})
     assert inner.count() == 2 and "key" not in inner.columns
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("12.5",), ("12.5\n",), ("7\n",)], "v string")
+    got = df.select(C.plain_number("v"), C.strict_decimal("v"), C.strict_whole_number("v")).collect()
+    assert [tuple(r) for r in got] == [(12.5, 12.5, None), (None, None, None), (None, None, None)]
+
+
+def test_parse_number_leaves_numbers_alone(spark):
+    df = spark.createDataFrame([(1.0e7, "1,000"), (-12.5, "-3")], "n double, t string")
+    got = df.select(C.parse_number("n"), C.parse_number("t"), C.parse_number("t", keep_sign=True)).collect()
+    assert [tuple(r) for r in got] == [(1.0e7, 1000.0, 1000.0), (-12.5, 3.0, -3.0)]
+
+
+def test_fill_nulls_keeps_the_column_type(spark):
+    from salesprep.operators.clean import fill_nulls
+
+    df = spark.createDataFrame([("n/a", None), (None, 1)], "t string, n int")
+    filled = fill_nulls(df, {"t": 0, "n": 5})
+    assert [tuple(r) for r in filled.collect()] == [("n/a", 5), ("0", 1)]
+    assert filled.dtypes == df.dtypes
