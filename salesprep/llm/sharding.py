@@ -114,20 +114,23 @@ def shard_documents(docs: DataFrame, key: str, size: str, link: list[str], shard
     """Add ``shard`` and ``slot`` (gapless from 0 in each shard) to stored ``docs``.
 
     ``size`` is a column of positive numbers whose sums come out nearly equal;
-    rows equal in all ``link`` columns belong together. A group is divided only
+    rows equal in all ``link`` columns belong together. Columns of the two new
+    names are replaced. A group is divided only
     if it is larger than the room of one shard. Repeated rows are rows of their
     own; an empty table gives no rows.
     """
+    docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(size)).first()[0] or 0
     quota = total / shards
     groups = docs.select(F.xxhash64(*link).alias("link"), F.col(size).alias("size"))
     groups = groups.groupBy("link").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
     # at most shards * PIECES groups can be this large
-    pieces = F.ceil(F.col("bytes") * PIECES / max(quota, 1)).cast("int").alias("pieces")
-    large = F.broadcast(groups.where(F.col("n") > 1).select("link", pieces).where("pieces > 1"))
-    known = docs.withColumns({"link": F.xxhash64(*link), "origin": _hashed(shards, key)})
-    known = known.join(large, "link", "left").withColumn("piece", _hashed(1 << 30, key) % F.coalesce("pieces", F.lit(1)))
-    cells = known.groupBy("link", "piece", "origin").agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("n"))
+    pieces = F.ceil(F.col("bytes") * PIECES / max(quota, 1)).cast("int")
+    large = F.broadcast(groups.where(F.col("n") > 1).select(F.col("link").alias("__link"), pieces.alias("__pieces")).where("__pieces > 1"))
+    known = docs.withColumns({"__link": F.xxhash64(*link), "__origin": _hashed(shards, key)}).join(large, "__link", "left")
+    known = known.withColumn("__piece", _hashed(1 << 30, key) % F.coalesce("__pieces", F.lit(1)))
+    cell = ["__link", "__piece", "__origin"]
+    cells = known.groupBy(*cell).agg(F.sum(size).alias("bytes")).toDF("link", "piece", "origin", "bytes")
     together = groups.where("n > 1").select("link")
     settled = _spread_labels(
         cells.join(together, "link", "left_semi").select("link", "piece", "origin", "bytes", F.col("origin").alias("shard")),
@@ -135,7 +138,7 @@ def shard_documents(docs: DataFrame, key: str, size: str, link: list[str], shard
         quota,
     )
     settled = _within(settled, quota)
-    placed = saved(known.join(settled.drop("bytes"), ["link", "piece", "origin"], "left").select(*docs.columns, "shard"))
+    placed = saved(known.join(settled.select("link", "piece", "origin", "shard").toDF(*cell, "shard"), cell, "left").select(*docs.columns, "shard"))
     full = {r.shard: r.bytes for r in placed.groupBy("shard").agg(F.sum(size).alias("bytes")).collect()}
 
     # sizes are told apart to one part in a thousand

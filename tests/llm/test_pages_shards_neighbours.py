@@ -33,7 +33,7 @@ def test_shards_are_even_and_keep_groups(spark):
     rows = [(i, draw.randint(1, 3000), f"own {i}") for i in range(3000)]
     rows += [(10_000 + i, 500, f"group {i % 40}") for i in range(400)]
     rows += [(20_000 + i, 900, "most") for i in range(3000)]  # more than three shards hold
-    docs = saved(spark.createDataFrame(rows, "doc_id long, size long, link string"))
+    docs = saved(spark.createDataFrame(rows, "doc_id long, size long, link string").withColumn("shard", F.lit(99)))
     got = sharding.shard_documents(docs, "doc_id", "size", ["link"]).toPandas()
     sizes = got.groupby("shard")["size"].sum()
     assert len(got) == len(rows) and len(sizes) == 8 and sizes.max() < 1.01 * sizes.min()
