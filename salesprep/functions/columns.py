@@ -155,10 +155,13 @@ def fill_null(col: ColumnOrName, value) -> Column:
 
 
 def discount_band(discount: ColumnOrName) -> Column:
-    """Discount band label: none, 0-10, 10-20, 20-30 or 30+ (upper bounds closed)."""
+    """Discount band label: none, 0-10, 10-20, 20-30 or 30+ (upper bounds closed).
+
+    A discount below 0 is none.
+    """
     d = _col(discount)
     return (
-        F.when(d.isNull() | (d == 0), "none")
+        F.when(d.isNull() | (d <= 0), "none")
         .when(d <= 10, "0-10")
         .when(d <= 20, "10-20")
         .when(d <= 30, "20-30")

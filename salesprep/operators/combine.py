@@ -62,18 +62,36 @@ def _join(left: DataFrame, right: DataFrame, keys, how: str, suffix: str) -> Dat
     return left.join(right, keys, how)
 
 
-def left_join(left: DataFrame, right: DataFrame, keys, suffix: str = "_right") -> DataFrame:
+def left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys,
+    suffix: str = "_right",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Keep every left row, attaching matching right rows on equal keys.
 
     Keys appear once, first; NULL keys never match; duplicate keys multiply
-    rows; clashing right-side names get ``suffix``.
+    rows; clashing right-side names get ``suffix``. Where many left rows have
+    a NULL key, name columns that tell them apart in ``spread_by``, so that
+    they don't gather in one task (see :func:`null_safe_left_join`).
     """
-    return _join(left, right, keys, "left", suffix)
+    if not spread_by:
+        return _join(left, right, keys, "left", suffix)
+    right, keys = _prepare_right(left, right, keys, suffix)
+    return null_safe_left_join(left, right, keys, spread_by)
 
 
 def right_join(left: DataFrame, right: DataFrame, keys, suffix: str = "_right") -> DataFrame:
-    """Keep every right row, attaching matching left rows on equal keys."""
-    return _join(left, right, keys, "right", suffix)
+    """Keep every right row, attaching matching left rows on equal keys.
+
+    Left rows without a match are dropped before the join by a semi-join.
+    Where the right keys are few, Spark broadcasts them, and a large left
+    side sends only its matching rows through the shuffle.
+    """
+    right, keys = _prepare_right(left, right, keys, suffix)
+    matching = left.join(right.select(*keys), keys, "left_semi")
+    return matching.join(right, keys, "right")
 
 
 def inner_join(left: DataFrame, right: DataFrame, keys, suffix: str = "_right") -> DataFrame:

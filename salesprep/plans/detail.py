@@ -23,7 +23,7 @@ from salesprep.functions.columns import (
     split_piece,
     year_of,
 )
-from salesprep.operators.combine import null_safe_left_join
+from salesprep.operators.combine import null_safe_left_join, right_join
 from salesprep.plans.feeds import union_lines
 from salesprep.sources.tables import Sources
 
@@ -99,7 +99,7 @@ def claims_with_lines(lines: DataFrame, claims: DataFrame) -> DataFrame:
     columns per claim matching no line. No discount range is removed.
     """
     claim_side = claims.select(*CLAIM_COLUMNS)
-    joined = claim_side.join(lines, list(JOIN_KEYS), "left")
+    joined = right_join(lines, claim_side, list(JOIN_KEYS))
     derived = joined.withColumns(
         {
             "discount": F.coalesce(F.col("discount"), F.lit(0.0)),

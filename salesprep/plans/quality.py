@@ -30,8 +30,8 @@ from salesprep.plans.feeds import (
     central_ship_date,
     union_lines,
 )
-from salesprep.plans.summary import SUMMARY_YEARS, annual_totals, build_annual_vs_quota, long_quota
-from salesprep.sources.sinks import work_path
+from salesprep.plans.summary import SUMMARY_YEARS, annual_totals, long_quota
+from salesprep.sources.sinks import ensure_database, table_locations, work_path, write_table
 from salesprep.sources.tables import Sources
 
 # A line is late when ordered more than this many days before a line
@@ -41,6 +41,9 @@ LATE_AFTER_DAYS = 30
 # computed inside blocks of this many ids, then carried across blocks.
 LATE_BLOCK_IDS = 1 << 16
 
+# Where rejected Central rows are kept until they are corrected and resent.
+QUARANTINE_TABLE = "sales.central_rejects"
+
 VALIDATION_CHECKS = (
     "null_order_id", "bad_order_date", "bad_ship_date", "bad_sales",
     "ship_before_order", "repeated_row", "wrong_region",
@@ -108,7 +111,12 @@ def catalog_rows(all_lines: DataFrame) -> DataFrame:
 
 
 def reconciliation(src: Sources) -> DataFrame:
-    """Row counts and sales totals at each stage from delivery to summary."""
+    """Row counts and sales totals at each stage from delivery to summary.
+
+    Two passes over the lines: one for the delivered and combined rows, one
+    that groups the detail by region and year, from which both the detail's
+    and the summary's figures follow.
+    """
     every = union_lines(src, "catalog", with_feed=True, keep_null_central_ids=True)
     kept = (F.col("feed") != "orders_central") | F.col("order_id").isNotNull()
     stages = every.agg(
@@ -117,18 +125,29 @@ def reconciliation(src: Sources) -> DataFrame:
         F.count(F.when(kept, 1)).alias("union_rows"),
         F.sum(F.when(kept, F.col("sales"))).alias("union_sales"),
     )
-    delivered = stages.select(F.lit("delivered").alias("stage"), F.col("delivered_rows").alias("rows"),
-                              F.col("delivered_sales").alias("total_sales"))
-    union = stages.select(F.lit("union").alias("stage"), F.col("union_rows").alias("rows"),
-                          F.col("union_sales").alias("total_sales"))
-    detail = build_sales_detail(src).agg(
-        F.lit("detail").alias("stage"), F.count(F.lit(1)).alias("rows"), F.sum("sales").alias("total_sales")
+    quota = long_quota(src.quota).filter(F.col("year").isin(list(SUMMARY_YEARS)))
+    quota_rows = quota.groupBy(F.col("region"), F.col("year").alias("year_of_sale")).agg(
+        F.count(F.lit(1)).alias("in_summary")
+    )
+    groups = build_sales_detail(src).withColumn("n", F.lit(1)).groupBy("region", "year_of_sale").agg(
+        F.sum("n").alias("n"), F.sum("sales").alias("sales")
     )
-    summary = build_annual_vs_quota(src).agg(
-        F.lit("summary").alias("stage"), F.count(F.lit(1)).alias("rows"),
-        F.sum("total_sales").alias("total_sales"),
+    written = groups.join(quota_rows, ["region", "year_of_sale"], "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("detail_rows"),
+        F.sum("sales").alias("detail_sales"),
+        F.coalesce(F.sum("in_summary"), F.lit(0)).alias("summary_rows"),
+        F.sum(F.col("sales") * F.col("in_summary")).alias("summary_sales"),
     )
-    return delivered.unionByName(union).unionByName(detail).unionByName(summary)
+    return _stacked(stages, "delivered", "union").unionByName(_stacked(written, "detail", "summary"))
+
+
+def _stacked(totals: DataFrame, *stages: str) -> DataFrame:
+    """One row per stage from one row with ``<stage>_rows`` and ``<stage>_sales``."""
+    rows = [
+        F.struct(F.lit(s).alias("stage"), F.col(f"{s}_rows").alias("rows"), F.col(f"{s}_sales").alias("total_sales"))
+        for s in stages
+    ]
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def _validation_inputs(src: Sources) -> dict[str, DataFrame]:
@@ -211,16 +230,18 @@ def late_lines(
     collapsed first. The running maximum of order dates is computed in two
     levels so no task ever holds a whole feed: inside blocks of
     ``block_ids`` consecutive ids (a window over at most that many rows),
-    and across blocks from one maximum per block.
+    and across blocks from one maximum per block, taken straight from the
+    lines, so that each task shuffles one row per block.
     """
+    block = F.floor(F.col("row_id") / block_ids).alias("block")
     rows = feed_lines.groupBy("feed", "row_id").agg(
         F.first("order_id").alias("order_id"), F.max("order_date").alias("order_date")
-    ).withColumn("block", F.floor(F.col("row_id") / block_ids))
+    ).select("*", block)
     in_block = Window.partitionBy("feed", "block").orderBy("row_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     rows = rows.withColumn("latest_in_block", F.max("order_date").over(in_block))
-    blocks = rows.groupBy("feed", "block").agg(F.max("order_date").alias("block_max"))
+    blocks = feed_lines.groupBy("feed", block).agg(F.max("order_date").alias("block_max"))
     earlier = Window.partitionBy("feed").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("feed", "block", F.max("block_max").over(earlier).alias("latest_before_block"))
     joined = rows.join(blocks, ["feed", "block"], "left")
@@ -309,14 +330,11 @@ def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def central_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Central rows that cleaning drops or damages, written to a quarantine table.
-
-    The rows are written once under the shared work folder and read back, so
-    the result is what the quarantine holds.
-    """
-    path = work_path(spark, "central_rejects")
-    rejects(Sources.from_folder(spark, folder).central).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Central rows that cleaning drops or damages, as written to the quarantine table."""
+    ensure_database(spark, "sales", work_path(spark, "sales_db"))
+    where = table_locations(spark, [QUARANTINE_TABLE])[QUARANTINE_TABLE]
+    write_table(rejects(Sources.from_folder(spark, folder).central), QUARANTINE_TABLE, path=where)
+    return spark.table(QUARANTINE_TABLE)
 
 
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,18 +119,19 @@ def yearly_totals(lines: DataFrame) -> DataFrame:
 
 
 def sales_growth(lines: DataFrame) -> DataFrame:
-    """Each region's yearly sales beside the previous calendar year's."""
+    """Each region's yearly sales beside the previous calendar year's.
+
+    The previous row of the region's yearly totals counts only if it is the
+    year just before; the totals are computed once.
+    """
     totals = yearly_totals(
         lines.filter(F.col("region").isNotNull() & F.col("order_date").isNotNull())
     )
-    prior = totals.select(
-        "region",
-        (F.col("year_of_sale") + 1).alias("year_of_sale"),
-        F.col("total_sales").alias("prior_sales"),
-    )
-    joined = totals.join(prior, ["region", "year_of_sale"], "left")
+    by_year = Window.partitionBy("region").orderBy("year_of_sale")
+    follows = F.lag("year_of_sale").over(by_year) == F.col("year_of_sale") - 1
+    compared = totals.withColumn("prior_sales", F.when(follows, F.lag("total_sales").over(by_year)))
     growth = _safe_ratio(F.col("total_sales"), F.col("prior_sales")) - 1
-    return joined.select("region", "year_of_sale", "total_sales", "prior_sales", growth.alias("growth"))
+    return compared.select("region", "year_of_sale", "total_sales", "prior_sales", growth.alias("growth"))
 
 
 def running_totals(lines: DataFrame) -> DataFrame:
@@ -154,19 +155,23 @@ def year_shares(lines: DataFrame) -> DataFrame:
 
 
 def per_order(lines: DataFrame) -> DataFrame:
-    """Lines, products, units, sales, profit, dates and regions per order id."""
+    """Lines, products, units, sales, profit, dates and regions per order id.
+
+    Products and regions are collected as sets, which are small for an order;
+    distinct counts would multiply every line before the shuffle.
+    """
     return (
         lines.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("product_id").alias("products"),
+            F.size(F.collect_set("product_id")).cast("bigint").alias("products"),
             F.sum("quantity").alias("total_quantity"),
             F.sum("sales").alias("total_sales"),
             F.sum("profit").alias("total_profit"),
             F.min("order_date").alias("order_date"),
             F.max("ship_date").alias("last_ship_date"),
-            F.countDistinct("region").alias("regions"),
+            F.size(F.collect_set("region")).cast("bigint").alias("regions"),
         )
     )
 

@@ -138,8 +138,11 @@ def claims_by_month(detail: DataFrame) -> DataFrame:
 
 
 def orphan_claims(lines: DataFrame, claims: DataFrame) -> DataFrame:
-    """Claims matching no order line; ``known_order`` tells if the order exists."""
-    keyed = lines.filter(F.col("order_id").isNotNull())
+    """Claims matching no order line; ``known_order`` tells if the order exists.
+
+    Only lines of claimed orders matter, so the others are dropped first.
+    """
+    keyed = lines.select(*JOIN_KEYS).join(claims.select("order_id"), "order_id", "left_semi")
     orphans = claims.join(keyed.select(*JOIN_KEYS), list(JOIN_KEYS), "left_anti")
     orders = keyed.select("order_id").distinct().withColumn("known_order", F.lit(True))
     flagged = orphans.join(orders, "order_id", "left")

@@ -137,7 +137,8 @@ def feeds_by_position(spark: SparkSession, folder: str) -> DataFrame:
 def lines_left_join_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Every conformed line with its matching claims (NULL claim columns if none)."""
     src = Sources.from_folder(spark, folder)
-    return left_join(union_lines(src), src.claims.select(*CLAIM_COLUMNS), list(JOIN_KEYS))
+    claims = src.claims.select(*CLAIM_COLUMNS)
+    return left_join(union_lines(src), claims, list(JOIN_KEYS), spread_by=["row_id"])
 
 
 def lines_right_join_claims(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/salesprep/{name}/{uuid.uuid4().hex}"
 
 
+def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create database ``name`` (at ``location`` if given) unless it exists."""
+    if spark.catalog.databaseExists(name):
+        return
+    if location:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Remove a table; nothing happens when it does not exist."""
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
