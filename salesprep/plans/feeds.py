@@ -88,12 +88,8 @@ def _conformed(exprs: dict[str, Column]) -> list[Column]:
     return [exprs[n].cast(t).alias(n) for n, t in LINE_COLUMNS]
 
 
-def central_lines(raw: DataFrame, rules: str = "catalog", keep_null_ids: bool = False) -> DataFrame:
-    """Conform the raw Central export to :data:`LINE_COLUMNS`.
-
-    ``rules`` is ``"catalog"`` or ``"file"`` (see the module docstring).
-    Rows with a NULL order id are dropped unless ``keep_null_ids``.
-    """
+def central_columns(rules: str) -> list[Column]:
+    """:data:`LINE_COLUMNS` of the raw Central export under one job's rules."""
     if rules == "catalog":
         region = F.lit("Central")
         sales = digits_and_dots_number("sales")
@@ -118,8 +114,17 @@ def central_lines(raw: DataFrame, rules: str = "catalog", keep_null_ids: bool =
         "order_date": central_order_date(),
         "ship_date": central_ship_date(),
     }
+    return _conformed(exprs)
+
+
+def central_lines(raw: DataFrame, rules: str = "catalog", keep_null_ids: bool = False) -> DataFrame:
+    """Conform the raw Central export to :data:`LINE_COLUMNS`.
+
+    ``rules`` is ``"catalog"`` or ``"file"`` (see the module docstring).
+    Rows with a NULL order id are dropped unless ``keep_null_ids``.
+    """
     df = raw if keep_null_ids else raw.filter(F.col("order_id").isNotNull())
-    return df.select(*_conformed(exprs))
+    return df.select(*central_columns(rules))
 
 
 def text_lines(raw: DataFrame) -> DataFrame:
@@ -176,6 +181,23 @@ def union_lines(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def lines_under_both_rules(src: Sources) -> DataFrame:
+    """Every combined line once, with a struct of its columns under each job's rules.
+
+    The structs are named ``catalog`` and ``file``; only Central lines can
+    differ between them.
+    """
+    parts = [
+        src.central.filter(F.col("order_id").isNotNull()).select(
+            *[F.struct(*central_columns(rules)).alias(rules) for rules in ("catalog", "file")]
+        )
+    ]
+    for name, df in conform_feeds(src).items():
+        if name != "orders_central":
+            parts.append(df.select(*[F.struct(*LINE_NAMES).alias(rules) for rules in ("catalog", "file")]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def clean_central(raw: DataFrame) -> DataFrame:
     """The Central feed cleaned under the catalog job's rules."""
     return central_lines(raw, "catalog")

@@ -20,7 +20,8 @@ from salesprep.functions.columns import (
     strict_decimal,
     strict_iso_date,
 )
-from salesprep.plans.detail import build_sales_detail
+from salesprep.operators.combine import left_join
+from salesprep.plans.detail import EXCLUDED_DISCOUNT, JOIN_KEYS, build_sales_detail
 from salesprep.plans.feeds import (
     CATALOG_STATE_CODES,
     FEED_REGIONS,
@@ -28,6 +29,7 @@ from salesprep.plans.feeds import (
     LINE_NAMES,
     central_order_date,
     central_ship_date,
+    lines_under_both_rules,
     union_lines,
 )
 from salesprep.plans.summary import SUMMARY_YEARS, annual_totals, long_quota
@@ -150,6 +152,46 @@ def _stacked(totals: DataFrame, *stages: str) -> DataFrame:
     return totals.select(F.inline(F.array(*rows)))
 
 
+def differences_between_jobs(lines: DataFrame, claims: DataFrame) -> DataFrame:
+    """Rows and sales on which the file job's detail and the catalog job's disagree.
+
+    ``lines`` has each line under both jobs' rules. Every line meets its
+    claims once; claims without a line are counted apart. One row per kind of
+    difference, also where there is none.
+    """
+    keyed = lines.select(
+        *[F.col(f"file.{k}").alias(k) for k in JOIN_KEYS], F.col("file.row_id").alias("row_id"), "catalog", "file"
+    )
+    marked = claims.select(*JOIN_KEYS).withColumn("claimed", F.lit(True))
+    pairs = left_join(keyed, marked, JOIN_KEYS, spread_by=["row_id"])
+    claimed = F.col("claimed").isNotNull()
+    low, high = EXCLUDED_DISCOUNT
+    left_out = F.coalesce(F.col("catalog.discount").between(low, high), F.lit(False))
+    file_sales, catalog_sales, nothing = F.col("file.sales"), F.col("catalog.sales"), F.lit(None).cast("double")
+    kinds = {
+        "excluded_discount": (claimed & left_out, file_sales, nothing),
+        "unclaimed_line": (~claimed & ~left_out, nothing, catalog_sales),
+    }
+    for name in ("region", "state", "sales"):
+        differs = ~F.col(f"file.{name}").eqNullSafe(F.col(f"catalog.{name}"))
+        kinds[name] = (claimed & ~left_out & differs, file_sales, catalog_sales)
+    counted = pairs.agg(*[
+        F.struct(
+            F.lit(kind).alias("difference"),
+            F.count(F.when(applies, 1)).alias("rows"),
+            F.sum(F.when(applies, of_file)).alias("file_sales"),
+            F.sum(F.when(applies, of_catalog)).alias("catalog_sales"),
+        ).alias(kind)
+        for kind, (applies, of_file, of_catalog) in kinds.items()
+    ]).select(F.inline(F.array(*kinds)))
+    claimed_lines = keyed.select(*JOIN_KEYS).join(claims.select(*JOIN_KEYS), list(JOIN_KEYS), "left_semi")
+    orphans = claims.join(claimed_lines, list(JOIN_KEYS), "left_anti").agg(
+        F.lit("orphan_claim").alias("difference"), F.count(F.lit(1)).alias("rows"),
+        nothing.alias("file_sales"), nothing.alias("catalog_sales"),
+    )
+    return orphans.unionByName(counted)
+
+
 def _validation_inputs(src: Sources) -> dict[str, DataFrame]:
     """Per feed: row_id, order_id, raw region and the converted dates and sales."""
     out = {}
@@ -324,6 +366,12 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation(Sources.from_folder(spark, folder))
 
 
+def job_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the two jobs disagree about the same data, and the sales at stake."""
+    src = Sources.from_folder(spark, folder)
+    return differences_between_jobs(lines_under_both_rules(src), src.claims)
+
+
 def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows failing each basic check, per feed."""
     return validation(Sources.from_folder(spark, folder))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesprep.functions.columns import discount_band
+from salesprep.functions.columns import discount_band, normalized_name
 from salesprep.plans.detail import JOIN_KEYS, build_returns_detail, notes_parts
 from salesprep.plans.feeds import union_lines
 from salesprep.plans.lines import flag_returned, with_sale_year
@@ -50,6 +50,48 @@ def rate_by_band(flagged: DataFrame) -> DataFrame:
     return totals.withColumn("return_rate", _rate(F.col("returned_lines"), F.col("lines")))
 
 
+def bands_by_region_year(flagged: DataFrame) -> DataFrame:
+    """Return rate and margin per region, sale year and discount band."""
+    banded = with_sale_year(flagged).withColumn("band", discount_band("discount"))
+    totals = banded.groupBy("region", "year_of_sale", "band").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("is_returned"), 1)).alias("returned_lines"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("profit").alias("total_profit"),
+    )
+    return totals.select(
+        "region", "year_of_sale", "band", "lines", "returned_lines",
+        _rate(F.col("returned_lines"), F.col("lines")).alias("return_rate"),
+        "total_sales", "total_profit",
+        F.try_divide("total_profit", "total_sales").alias("margin"),
+    )
+
+
+def claims_by_name(lines: DataFrame, claims: DataFrame) -> DataFrame:
+    """Products, lines, distinct claims and claim rate per product name.
+
+    Every product id takes its most frequent name (case and spacing aside;
+    equally frequent ones: the first in the alphabet), and ids with the same
+    name count together. Ids without a name share the row with a NULL name.
+    Lines and claims are counted per id first, so a best-seller is one row
+    per task when the two meet.
+    """
+    spelled = lines.groupBy("product_id", normalized_name("product_name").alias("name")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    order = F.when(F.col("name").isNotNull(), F.struct(-F.col("n"), F.col("name")))
+    named = spelled.groupBy("product_id").agg(
+        F.min_by("name", order).alias("product_name"), F.sum("n").alias("n_lines")
+    )
+    claimed = claims.groupBy("product_id").agg(F.countDistinct("claim_id").alias("n_claims"))
+    totals = named.join(claimed, "product_id", "full").groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum("n_claims"), F.lit(0)).alias("claims"),
+    )
+    return totals.withColumn("claim_rate", _rate(F.col("claims"), F.col("lines")))
+
+
 def net_sales(flagged: DataFrame) -> DataFrame:
     """Gross, returned and net sales per region and sale year (0 when nothing sums)."""
     zero = F.lit(0.0)
@@ -176,6 +218,17 @@ def discount_band_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     return rate_by_band(_returned_lines(Sources.from_folder(spark, folder)))
 
 
+def discount_band_by_region_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether deep discounts bring returns and losses everywhere or only in some offices."""
+    return bands_by_region_year(_returned_lines(Sources.from_folder(spark, folder)))
+
+
+def returns_by_product_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims and claim rate per product name, renamed products kept whole."""
+    src = Sources.from_folder(spark, folder)
+    return claims_by_name(union_lines(src, "catalog"), src.claims)
+
+
 def net_sales_after_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Gross, returned and net sales per region and sale year."""
     return net_sales(_returned_lines(Sources.from_folder(spark, folder)))
