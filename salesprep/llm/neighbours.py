@@ -94,6 +94,16 @@ class Tree:
                 away = query - self.centres[child]
                 heapq.heappush(queue, (float(away @ away), child))
 
+    def visited(self, query: np.ndarray, visits: int, least: int, sizes: dict[int, int]) -> list[int]:
+        """The first ``visits`` leaves, and more until they hold ``least`` rows."""
+        leaves, held = [], 0
+        for leaf in self.best_bins(query):
+            leaves.append(leaf)
+            held += sizes.get(leaf, 0)
+            if len(leaves) >= visits and held >= least:
+                break
+        return leaves
+
 
 def usable(vector: str) -> Column:
     """Whether a vector is neither NULL nor zero and all its numbers are finite."""
@@ -178,12 +188,13 @@ def nearest_neighbours(
     queries = rows.where("asks").select(F.col("id").alias("query"), "vector")
     visits = _visits(tree, rows.select("id", "vector", "leaf"), queries, k, recall)
 
+    # there are no more leaves than sampled vectors, so their sizes are a small table
+    sizes = {r.leaf: r["count"] for r in rows.groupBy("leaf").count().collect()}
+
     @F.pandas_udf("array<int>")
     def bins(asked: pd.Series) -> pd.Series:
-        first = [[leaf for leaf, _ in zip(tree.best_bins(q), range(visits))] for q in _stacked(asked)]
-        return pd.Series(first)
+        return pd.Series([tree.visited(q, visits, k + 1, sizes) for q in _stacked(asked)])
 
-    # there are no more leaves than sampled vectors, so their sizes are a small table
     slices = F.broadcast(rows.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices")))
     filed = rows.join(slices, "leaf").withColumn("slice", F.pmod(F.xxhash64("id"), "slices").cast("int"))
     asked = queries.withColumn("leaf", F.explode(bins("vector"))).join(slices, "leaf")

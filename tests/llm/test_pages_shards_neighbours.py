@@ -60,3 +60,12 @@ def test_neighbours_against_all_rows(spark):
         found += len(set(own["vec_id"]) & set(np.lexsort((np.arange(1500), away))[:10]))
     assert found >= 0.9 * 10 * got["query_id"].nunique()
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_query_visits_enough_leaves_for_all_its_neighbours():
+    tree = neighbours.Tree(np.random.default_rng(5).normal(size=(2000, 4)))
+    sizes = {leaf: leaf % 3 for leaf in range(tree.leaves)}  # hardly any rows, some leaves without
+    leaves = tree.visited(np.zeros(4), 2, 11, sizes)
+    assert 11 <= sum(sizes[leaf] for leaf in leaves) <= 12
+    assert len(tree.visited(np.zeros(4), 2, 11, {leaf: 50 for leaf in range(tree.leaves)})) == 2
+    assert len(tree.visited(np.zeros(4), 2, 11, {0: 1})) == tree.leaves
