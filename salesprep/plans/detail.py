@@ -13,6 +13,8 @@ lines are not shuffled at all.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,14 +113,26 @@ def claims_with_lines(lines: DataFrame, claims: DataFrame) -> DataFrame:
     return derived.select(*RETURNS_DETAIL_COLUMNS)
 
 
-def build_sales_detail(src: Sources, excluded=EXCLUDED_DISCOUNT) -> DataFrame:
-    """The catalog job's line detail from its six sources."""
-    return detail_with_claims(union_lines(src, "catalog"), src.claims, excluded)
+def build_sales_detail(
+    src: Sources,
+    excluded=EXCLUDED_DISCOUNT,
+    states: Mapping[str, str] | None = None,
+    money_type: str = "double",
+) -> DataFrame:
+    """The catalog job's line detail from its six sources.
 
+    ``states`` replaces the job's state names and codes. With a decimal
+    ``money_type`` totals don't depend on the order in which rows are added.
+    """
+    lines = union_lines(src, "catalog", states=states, money_type=money_type)
+    return detail_with_claims(lines, src.claims, excluded)
 
-def build_returns_detail(src: Sources) -> DataFrame:
-    """The file job's claim detail from its sources."""
-    return claims_with_lines(union_lines(src, "file"), src.claims)
+
+def build_returns_detail(
+    src: Sources, states: Mapping[str, str] | None = None, money_type: str = "double"
+) -> DataFrame:
+    """The file job's claim detail from its sources; parameters as for the sales detail."""
+    return claims_with_lines(union_lines(src, "file", states=states, money_type=money_type), src.claims)
 
 
 # Queries over a folder of source tables -------------------------------------

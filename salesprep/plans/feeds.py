@@ -1,13 +1,19 @@
 """Conforming the four regional feeds into one order-line table.
 
-Two rule sets exist because the business ran two versions of the job:
+Two rule sets exist because the business ran two versions of the job, and a
+third keeps what both would lose:
 
 * the *catalog* rules (``central_feed_clean``, ``orders_union``) overwrite
   Central's region, read its sales text by keeping digits and dots only and
   recode two state names;
 * the *file* rules (``file_orders_union``) fill Central's region only where
   it is missing, read sales text as a plain signed number and recode nine
-  state names.
+  state names;
+* the *curated* rules overwrite the region, read sales text as a plain signed
+  number or, failing that, by its digits and dots, and recode no state.
+
+Each job's state names can be replaced by a caller's own (``states``), and
+amounts can be exact decimals instead of doubles (``money_type``).
 
 Every feed is conformed to :data:`LINE_COLUMNS` before the union, so columns
 meet by name and type and never by position. The union itself is a narrow
@@ -16,6 +22,7 @@ operation: no shuffle, and filters on the result are pushed into each scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,11 +91,14 @@ def central_ship_date() -> Column:
     return date_from_parts("ship_year", "ship_month", "ship_day")
 
 
-def _conformed(exprs: dict[str, Column]) -> list[Column]:
-    return [exprs[n].cast(t).alias(n) for n, t in LINE_COLUMNS]
+def _conformed(exprs: dict[str, Column], money_type: str) -> list[Column]:
+    types = dict(LINE_COLUMNS) | {"sales": money_type, "profit": money_type}
+    return [exprs[n].try_cast(t).alias(n) for n, t in types.items()]
 
 
-def central_columns(rules: str) -> list[Column]:
+def central_columns(
+    rules: str, states: Mapping[str, str] | None = None, money_type: str = "double"
+) -> list[Column]:
     """:data:`LINE_COLUMNS` of the raw Central export under one job's rules."""
     if rules == "catalog":
         region = F.lit("Central")
@@ -98,6 +108,10 @@ def central_columns(rules: str) -> list[Column]:
         region = F.coalesce(F.col("region"), F.lit("Central"))
         sales = plain_number("sales")
         codes = FILE_STATE_CODES
+    elif rules == "curated":
+        region = F.lit("Central")
+        sales = F.coalesce(plain_number("sales"), digits_and_dots_number("sales"))
+        codes = {}
     else:
         raise ValueError(f"unknown rules {rules!r}")
     exprs = {
@@ -105,7 +119,7 @@ def central_columns(rules: str) -> list[Column]:
         "order_id": F.col("order_id"),
         "product_id": F.col("product_id"),
         "region": region,
-        "state": map_values_expr("state", codes),
+        "state": map_values_expr("state", codes if states is None else states),
         "product_name": F.col("product"),
         "sales": sales,
         "quantity": F.col("quantity"),
@@ -114,20 +128,26 @@ def central_columns(rules: str) -> list[Column]:
         "order_date": central_order_date(),
         "ship_date": central_ship_date(),
     }
-    return _conformed(exprs)
+    return _conformed(exprs, money_type)
 
 
-def central_lines(raw: DataFrame, rules: str = "catalog", keep_null_ids: bool = False) -> DataFrame:
+def central_lines(
+    raw: DataFrame,
+    rules: str = "catalog",
+    keep_null_ids: bool = False,
+    states: Mapping[str, str] | None = None,
+    money_type: str = "double",
+) -> DataFrame:
     """Conform the raw Central export to :data:`LINE_COLUMNS`.
 
-    ``rules`` is ``"catalog"`` or ``"file"`` (see the module docstring).
+    ``rules`` is ``"catalog"``, ``"file"`` or ``"curated"`` (see the module docstring).
     Rows with a NULL order id are dropped unless ``keep_null_ids``.
     """
     df = raw if keep_null_ids else raw.filter(F.col("order_id").isNotNull())
-    return df.select(*central_columns(rules))
+    return df.select(*central_columns(rules, states, money_type))
 
 
-def text_lines(raw: DataFrame) -> DataFrame:
+def text_lines(raw: DataFrame, money_type: str = "double") -> DataFrame:
     """Conform a feed delivered as text (the East workbooks).
 
     Values are trimmed of spaces, then amounts must be decimal numbers with
@@ -143,23 +163,27 @@ def text_lines(raw: DataFrame) -> DataFrame:
         order_date=strict_iso_date("order_date"),
         ship_date=strict_iso_date("ship_date"),
     )
-    return raw.select(*_conformed(exprs))
+    return raw.select(*_conformed(exprs, money_type))
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame, money_type: str = "double") -> DataFrame:
     """Conform a typed feed (West, South): select by name, values unchanged."""
-    return raw.select(*_conformed({n: F.col(n) for n in LINE_NAMES}))
+    return raw.select(*_conformed({n: F.col(n) for n in LINE_NAMES}, money_type))
 
 
 def conform_feeds(
-    src: Sources, rules: str = "catalog", keep_null_central_ids: bool = False
+    src: Sources,
+    rules: str = "catalog",
+    keep_null_central_ids: bool = False,
+    states: Mapping[str, str] | None = None,
+    money_type: str = "double",
 ) -> dict[str, DataFrame]:
     """Each feed conformed to :data:`LINE_COLUMNS`, keyed by its table name."""
     return {
-        "orders_central": central_lines(src.central, rules, keep_null_central_ids),
-        "orders_west": typed_lines(src.west),
-        "orders_east": text_lines(src.east),
-        "orders_south": typed_lines(src.south),
+        "orders_central": central_lines(src.central, rules, keep_null_central_ids, states, money_type),
+        "orders_west": typed_lines(src.west, money_type),
+        "orders_east": text_lines(src.east, money_type),
+        "orders_south": typed_lines(src.south, money_type),
     }
 
 
@@ -168,13 +192,16 @@ def union_lines(
     rules: str = "catalog",
     with_feed: bool = False,
     keep_null_central_ids: bool = False,
+    states: Mapping[str, str] | None = None,
+    money_type: str = "double",
 ) -> DataFrame:
     """UNION ALL of the conformed feeds, matched by name.
 
     With ``with_feed`` a leading ``feed`` column names each row's source table.
+    ``states`` recodes Central's states in place of the rules' own names.
     """
     parts = []
-    for name, df in conform_feeds(src, rules, keep_null_central_ids).items():
+    for name, df in conform_feeds(src, rules, keep_null_central_ids, states, money_type).items():
         if with_feed:
             df = df.select(F.lit(name).alias("feed"), *df.columns)
         parts.append(df)

@@ -23,6 +23,8 @@ from salesprep.sources.tables import Sources
 PIVOT_YEARS = (2014, 2015, 2016, 2017, 2018)
 # Shipping later than this many days counts as slow in the delay summary.
 SLOW_SHIPPING_DAYS = 7
+# Orders that must hold two products together before the pair is reported.
+PAIR_ORDERS = 10
 # Shipping later than this many days is listed as an anomaly.
 ANOMALY_SHIPPING_DAYS = 30
 
@@ -45,6 +47,26 @@ def days_to_ship_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_pairs(lines: DataFrame, min_orders: int = PAIR_ORDERS) -> DataFrame:
+    """Pairs of products held together by at least ``min_orders`` orders, with their lift.
+
+    A product in fewer orders cannot be in such a pair, so it is left out
+    before lines of the same order meet.
+    """
+    items = lines.filter(F.col("order_id").isNotNull()).select("order_id", "product_id").distinct()
+    held = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
+    common = items.join(held, "product_id")
+    a, b = (common.select("order_id", F.col("product_id").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}"))
+            for x in "ab")
+    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+    counted = pairs.groupBy("product_a", "product_b", "orders_a", "orders_b").agg(
+        F.count(F.lit(1)).alias("orders_together")
+    ).filter(F.col("orders_together") >= min_orders)
+    all_orders = items.agg(F.countDistinct("order_id")).scalar()
+    lift = F.col("orders_together").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def anomalies(lines: DataFrame, limit_days: int = ANOMALY_SHIPPING_DAYS) -> DataFrame:
     """Lines shipped before their order date (early) or more than ``limit_days`` after (slow)."""
     d = with_days_to_ship(lines).filter(
@@ -408,3 +430,8 @@ def shipping_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
 def quota_attainment(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's yearly sales as a ratio of and gap to its quota."""
     return attainment(build_annual_vs_quota(Sources.from_folder(spark, folder)))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products ordered together more often than chance, for bundles and shelf planning."""
+    return product_pairs(_lines(spark, folder))
