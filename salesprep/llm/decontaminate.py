@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,7 +154,12 @@ def _benchmark_parts(items: DataFrame, key: str, text: str, part_words: int) ->
         yield Part(chosen.column("item").to_pylist(), chosen.column("text").combine_chunks())
 
 
-SCANNED = "n_words long, spans array<struct<start:long,stop:long>>, items array<string>"
+SCANNED = "n_words long, text_hash long, spans array<struct<start:long,stop:long>>, items array<string>"
+
+
+def hash_of(text: pa.Scalar) -> int:
+    """A hash that tells texts apart; NULL has its own."""
+    return -1 if not text.is_valid else xxhash.xxh64_intdigest(text.as_buffer()) >> 1
 
 
 def _scan(docs: DataFrame, key: str, text: str, part: Part) -> DataFrame:
@@ -186,6 +192,7 @@ def _scan(docs: DataFrame, key: str, text: str, part: Part) -> DataFrame:
             columns = [
                 batch.column(key),
                 pa.array(np.diff(before)),
+                pa.array([hash_of(t) for t in batch.column(text)]),
                 pa.array(spans, pa.list_(span)),
                 pa.array([sorted(i for i in own if i is not None) for own in items], pa.list_(pa.string())),
             ]
@@ -212,15 +219,19 @@ def contamination(
     """
     parts = [_scan(docs, key, text, part) for part in _benchmark_parts(items, item_key, item_text, part_words)]
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("text_hash")
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
-    merged = every.groupBy(key, "n_words").agg(
+    # every part saw each row once, so equal rows are as many as they were
+    copies = F.count(F.lit(1)) / len(parts)
+    merged = every.groupBy(key, "n_words", "text_hash").agg(
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.sequence(F.lit(1), copies.cast("int")).alias("copies"),
     )
-    return merged.withColumn("spans", F.expr(MERGED_SPANS))
+    joined = merged.withColumn("spans", F.expr(MERGED_SPANS))
+    return joined.select(key, "n_words", "spans", "items", F.explode("copies")).drop("col")
 
 
 # Sorted spans, those that touch or overlap joined into one.

@@ -29,7 +29,7 @@ LEAF = 64  # sampled vectors that are not divided further
 NEAREST = 10
 RECALL = 0.97  # aimed at, so that the queries not sampled reach 0.9 too
 CALIBRATED = 200  # queries whose true neighbours are found
-SLICE = 4096  # rows of a leaf that are searched together
+SLICE = 4096  # rows of a leaf that are searched together, and queries that search them
 SEED = 11
 
 
@@ -195,15 +195,22 @@ def nearest_neighbours(
     def bins(asked: pd.Series) -> pd.Series:
         return pd.Series([tree.visited(q, visits, k + 1, sizes) for q in _stacked(asked)])
 
-    slices = F.broadcast(rows.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices")))
-    filed = rows.join(slices, "leaf").withColumn("slice", F.pmod(F.xxhash64("id"), "slices").cast("int"))
-    asked = queries.withColumn("leaf", F.explode(bins("vector"))).join(slices, "leaf")
-    asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    # every slice of a leaf's rows meets every slice of the queries that visit it
+    routed = saved(queries.withColumn("bins", bins("vector")))
+    asked = routed.select("query", "vector", F.explode("bins").alias("leaf"))
+    n_slices = F.ceil(F.count(F.lit(1)) / SLICE).cast("int")
+    slices = rows.groupBy("leaf").agg(n_slices.alias("slices"))
+    slices = F.broadcast(slices.join(asked.groupBy("leaf").agg(n_slices.alias("turns")), "leaf"))
+
+    def dealt(side: DataFrame, key: str, own: str, others: str) -> DataFrame:
+        one = F.pmod(F.xxhash64(key), own).cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(others)
+        return side.join(slices, "leaf").select("leaf", one, every, key, "vector").toDF("leaf", own, others, key, "vector")
 
     kind = f"query {dict(queries.dtypes)['query']}, id {dict(rows.dtypes)['id']}, score double"
-    left = asked.select("leaf", "slice", "query", "vector").toDF("bin", "part", "query", "vector")
-    right = filed.select("leaf", "slice", "id", "vector").toDF("leaf", "slice", "id", "vector")
-    met = left.groupBy("bin", "part").cogroup(right.groupBy("leaf", "slice"))
+    group = ["leaf", "slices", "turns"]
+    left, right = dealt(asked, "query", "turns", "slices"), dealt(rows, "id", "slices", "turns")
+    met = left.groupBy(*group).cogroup(right.groupBy(*group))
     found = met.applyInPandas(lambda some, rows: _nearest(some, rows, k), kind)
     return _ranked(found, k).select(
         F.col("query").alias("query_id"), F.col("rank").cast("int").alias("rank"), F.col("id").alias("vec_id"), "score"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salesprep.llm import neighbours, pages, sharding
@@ -43,7 +44,9 @@ def test_shards_are_even_and_keep_groups(spark):
     assert sharding.shard_documents(saved(docs.limit(0)), "doc_id", "size", ["link"]).count() == 0
 
 
-def test_neighbours_against_all_rows(spark):
+@pytest.mark.parametrize("slice_rows", [neighbours.SLICE, 7])
+def test_neighbours_against_all_rows(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(neighbours, "SLICE", slice_rows)
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(1500, 8)).round(1)
     vectors[100:160] = vectors[100]  # equal vectors: ties go to the smaller id
