@@ -29,18 +29,32 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return docs.where(model.column("text") >= quality.THRESHOLD)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own in ``__row``, whatever their ids.
+
+    Ids can be missing or repeated. The rows are stored, as a number has to mean
+    the same document each time it is read.
+    """
+    path = work_path(spark, "corpus/numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    groups = saved(simhash.near_duplicates(docs))
-    kept = without(docs, groups.where("doc_id <> component_id"), "doc_id")
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest id, if any has one."""
+    own = numbered(spark, docs)
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "__row")
+    groups = saved(simhash.near_duplicates(own.select(order.alias("place"), "text"), "place"))
+    copies = groups.where("place <> component_id").select("place.__row")
+    return without(own, copies, "__row").drop("__row")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't repeat benchmark passages."""
-    found = decontaminate.contamination(docs, table(spark, folder, "benchmark"))
-    return without(docs, found.where(decontaminate.contaminated()), "doc_id")
+    # the text alone decides, so its hash stands for documents without an id or with a repeated one
+    own = docs.withColumn("__text", F.md5("text"))
+    found = decontaminate.contamination(own, table(spark, folder, "benchmark"), "__text")
+    return without(own, found.where(decontaminate.contaminated()), "__text").drop("__text")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
