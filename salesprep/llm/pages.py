@@ -49,6 +49,8 @@ INLINE = set(
 # A start tag that ends an open element, and where the search for that element stops.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 CLOSES |= {"th": {"td", "th"}, "option": {"option"}}
+# What may stand in a head; anything else ends it, as its end tag can be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 HOLDERS = set("ul ol dl table tr article main section div body html".split())
 SPACE = re.compile(r"\s+")
 NAME = re.compile(r"(?:has|no|with)-[a-z0-9]+|[a-z0-9]+")  # "with-sidebar" names no sidebar
@@ -97,7 +99,15 @@ class Page(HTMLParser):
                 self.open[-1].digest.update(element.digest.digest())
                 self.elements.append(element)
 
+    def _end_head(self) -> None:
+        for depth, element in enumerate(self.open):
+            if element.tag == "head":
+                self._end(depth)
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open[-1].tag == "head" and tag not in IN_HEAD):
+            self._end_head()
         if tag not in INLINE:
             self._finish_block()
             ends = CLOSES.get(tag, {"p"})
@@ -131,6 +141,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not data.isspace():
+            self._end_head()
         self.open[-1].digest.update(data.encode("utf-8", "replace"))
         if not self.open[-1].left_out:
             self.line.append(data)

@@ -29,6 +29,12 @@ def test_site_template_goes_and_prose_stays(spark):
     assert texts == want + [(20 + i, "Head\n\nSame words\n\none\n\ntwo") for i in range(8)]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<a href='/'>", "<body>", ""])
+def test_a_head_may_lack_its_end_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style>\n{start}The text"
+    assert pages.Page(page).text() == "The text"
+
+
 def test_shards_are_even_and_keep_groups(spark):
     draw = random.Random(1)
     rows = [(i, draw.randint(1, 3000), f"own {i}") for i in range(3000)]
