@@ -31,15 +31,21 @@ LEFT_OUT = set(
     "aside button canvas dialog footer form head iframe input menu nav noscript object script select style "
     "svg template textarea title".split()
 )
-# Words in a class, id or role that name such elements.
+# Classes, ids and roles that name such elements, alone or with words for a place or a box.
 NAMED = set(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disclaimer disqus footer form login menu modal nav navbar navigation newsletter notice "
     "pagination popup promo promoted promotion related respond share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+BOX = set(
+    "area bar block body bottom box button buttons container content desktop fixed global group header icon icons inner "
+    "item items left link links list main mobile outer page panel post posts primary right row secondary section site "
+    "slot sticky text thread title top unit wrap wrapper".split()
+)
 MAIN = {"article", "main"}
 PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre ul ol dl table figure".split())
+NEVER_NAMED = MAIN | set("html body h1 h2 h3 h4 h5 h6 p blockquote pre".split())  # whatever their class
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements within a line of text; all others begin and end a block.
 INLINE = set(
@@ -53,16 +59,29 @@ CLOSES |= {"th": {"td", "th"}, "option": {"option"}}
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 HOLDERS = set("ul ol dl table tr article main section div body html".split())
 SPACE = re.compile(r"\s+")
-NAME = re.compile(r"(?:has|no|with)-[a-z0-9]+|[a-z0-9]+")  # "with-sidebar" names no sidebar
+WORD = re.compile(r"[^\W\d_]+")
+
+
+def named_away(names: str) -> bool:
+    """Whether one of the names is that of a menu, an advert or the like.
+
+    Every word of it counts: "cookie-bar" is one, "with-sidebar" and
+    "category-social" are not.
+    """
+    for name in names.lower().split():
+        words = set(WORD.findall(name))
+        if words & NAMED and words <= NAMED | BOX:
+            return True
+    return False
 
 
 class Element:
     """An element and the blocks it holds, as numbers of the page's blocks."""
 
-    __slots__ = ("tag", "left_out", "digest", "first", "last", "in_main", "in_prose")
+    __slots__ = ("tag", "left_out", "named", "digest", "first", "last", "in_main", "in_prose")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool, first: int):
-        self.tag, self.first, self.last = tag, first, first
+    def __init__(self, tag: str, parent: Element | None, left_out: bool, named: bool, first: int):
+        self.tag, self.named, self.first, self.last = tag, named, first, first
         self.left_out = left_out or bool(parent and parent.left_out)
         self.in_main = tag in MAIN or bool(parent and parent.in_main)
         self.in_prose = bool(parent and (parent.in_prose or (parent.in_main and tag in PROSE)))
@@ -74,13 +93,14 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", None, False, 0)]
+        self.open = [Element("", None, False, False, 0)]
         self.elements: list[Element] = []
         self.blocks: list[tuple[bool, str]] = []  # inside an article or main; text
         self.line: list[str] = []
         self.feed(html)
         self.close()
         self._end(0)
+        self.away = self._named_blocks()
 
     def _finish_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.line)).strip()
@@ -121,13 +141,13 @@ class Page(HTMLParser):
             if tag in ("br", "hr"):
                 self.line.append(" ")
             return
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         parent = self.open[-1]
-        named = tag not in ("html", "body") and not NAMED.isdisjoint(NAME.findall(names))
+        named = tag not in NEVER_NAMED and named_away(names)
         site_header = tag == "header" and not parent.in_main
         hidden = any(name == "hidden" for name, _ in attrs)
-        left_out = tag in LEFT_OUT or named or site_header or hidden
-        self.open.append(Element(tag, parent, left_out, len(self.blocks)))
+        left_out = tag in LEFT_OUT or (named and tag in INLINE) or site_header or hidden
+        self.open.append(Element(tag, parent, left_out, named, len(self.blocks)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash at the end of a start tag means nothing in HTML
@@ -147,23 +167,54 @@ class Page(HTMLParser):
         if not self.open[-1].left_out:
             self.line.append(data)
 
+    def _length(self, blocks: Iterable[int]) -> int:
+        return sum(len(self.blocks[i][1]) for i in blocks)
+
+    def _largest_main(self, dropped: set[int]) -> tuple[int, Element | None]:
+        """The article or main with the most text outside ``dropped``, and how much it has."""
+        found: tuple[int, Element | None] = (0, None)
+        for e in self.elements:
+            if e.tag in MAIN:
+                length = self._length(i for i in range(e.first, e.last) if i not in dropped)
+                if length > found[0]:
+                    found = length, e
+        return found
+
+    def _named_blocks(self) -> set[int]:
+        """Blocks in elements that their names leave out.
+
+        An element around the page's article stays whatever its name. That is
+        the longest article, if all text outside named elements is shorter.
+        """
+        named = [e for e in self.elements if e.named and e.last > e.first]
+        away = {i for e in named for i in range(e.first, e.last)}
+        length, article = self._largest_main(set()) if away else (0, None)
+        if article and length > self._length(i for i in range(len(self.blocks)) if i not in away):
+            named = [e for e in named if not (e.first <= article.first and article.last <= e.last)]
+            away = {i for e in named for i in range(e.first, e.last)}
+        return away
+
+    def own_text(self) -> str:
+        """All text but that of named elements, to tell pages apart."""
+        return "\n".join(t for i, (_, t) in enumerate(self.blocks) if i not in self.away)
+
     def candidates(self) -> list[int]:
         """Hashes of the subtrees that would be template if the site repeats them."""
         return [
             e.digest.intdigest() - (1 << 63)
             for e in self.elements
-            if e.last > e.first and not e.in_prose and e.tag not in MAIN | INLINE | {"html", "body"}
+            if any(i not in self.away for i in range(e.first, e.last)) and not e.in_prose and e.tag not in MAIN | INLINE | {"html", "body"}
         ]
 
     def text(self, template: Iterable[int] = ()) -> str:
         """The blocks that are left, those of the article alone if there is one."""
-        dropped = set()
+        dropped = set(self.away)
         known = set(template)
         if known:
             for e in self.elements:
                 if e.digest.intdigest() - (1 << 63) in known:
                     dropped.update(range(e.first, e.last))
-        in_main = any(main for main, _ in self.blocks)
+        in_main = any(main for i, (main, _) in enumerate(self.blocks) if i not in dropped)
         kept = [t for i, (main, t) in enumerate(self.blocks) if main >= in_main and i not in dropped]
         return "\n\n".join(kept)
 
@@ -186,7 +237,7 @@ def _parts(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
                 page = Page(source or "")
                 parts = page.candidates()
                 if parts:
-                    content = xxhash.xxh64_intdigest("\n".join(t for _, t in page.blocks)) - (1 << 63)
+                    content = xxhash.xxh64_intdigest(page.own_text()) - (1 << 63)
                     for column, values in zip(out, ([value], [site], [content], parts), strict=True):
                         column += values if values is parts else values * len(parts)
             types = [batch.schema.field(0).type, pa.string(), pa.int64(), pa.int64()]

@@ -35,6 +35,24 @@ def test_a_head_may_lack_its_end_tag(start):
     assert pages.Page(page).text() == "The text"
 
 
+def test_names_leave_out_whole_menus_only():
+    """Invented pages: a word within a class name says little, and the article stays in any box."""
+    story = "<p>" + "A long story. " * 9 + "</p>"
+    text = pages.Page(story).text()
+    for kept in (
+        "<article class='post category-social'>{}</article>",
+        "<article class='sponsored'>{}</article>",
+        "<div class='elementor-widget-container'>{}</div>",
+        "<div class='widget'><div><article>{}</article></div></div>",
+        "<div class='page with-sidebar'>{}</div>",
+    ):
+        assert pages.Page(kept.format(story)).text() == text
+    assert pages.Page(f"<h2 id='related-work'>Related</h2>{story}").text() == f"Related\n\n{text}"
+    comments = "<div id='comments-area'><ol><li><article class='comment'>So true</article></ol></div>"
+    for box in (comments, "<ul class='menu'><li>Home</ul>", "<div class='ad-slot-3'>Buy</div>", "<div role=navigation>Up</div>"):
+        assert pages.Page(f"<div>{story}</div>{box}").text() == text
+
+
 def test_shards_are_even_and_keep_groups(spark):
     draw = random.Random(1)
     rows = [(i, draw.randint(1, 3000), f"own {i}") for i in range(3000)]
