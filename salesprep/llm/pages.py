@@ -3,10 +3,11 @@
 Every page is read into its elements. Elements whose tag, role or class names
 them as menus, adverts, forms, comments and the like are left out at once. Of
 the rest, each subtree is hashed, and Spark counts on how many different pages
-of a host it recurs: what many pages share is the site's template and is
-deleted too. Prose inside an article (headings, paragraphs, quotations, lists,
-tables, code) is the author's and is kept even if other pages repeat it, and
-copies of a whole page count as one page.
+of a host it recurs: what a good part of them share is the site's template and
+is deleted too. Prose (headings, paragraphs, quotations, lists, tables, code)
+and what stands around it is the author's and is kept even if other pages repeat
+it; outside an article, what consists mostly of links is not prose. Copies of a
+whole page count as one page.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import types as T
 
 from salesprep.llm.common import saved, table, text_slices
 
-TEMPLATE_PAGES = 5  # different pages of a host that share a part of its template
+TEMPLATE_PAGES = 5  # different pages of a host, at least, that share a part of its template
+TEMPLATE_SHARE = 0.25  # and their least share of the host's different pages
 BROADCAST_PAGES = 100_000  # pages with template parts whose list may go to every task
 
 # Elements that never hold main text.
@@ -58,6 +60,7 @@ CLOSES |= {"th": {"td", "th"}, "option": {"option"}}
 # What may stand in a head; anything else ends it, as its end tag can be left out.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 HOLDERS = set("ul ol dl table tr article main section div body html".split())
+NO_TEMPLATE = MAIN | INLINE | {"html", "body"}
 SPACE = re.compile(r"\s+")
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -78,15 +81,22 @@ def named_away(names: str) -> bool:
 class Element:
     """An element and the blocks it holds, as numbers of the page's blocks."""
 
-    __slots__ = ("tag", "left_out", "named", "digest", "first", "last", "in_main", "in_prose")
+    __slots__ = ("tag", "left_out", "named", "digest", "first", "last", "in_main", "in_prose", "in_link", "letters", "linked", "has_prose")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool, named: bool, first: int):
         self.tag, self.named, self.first, self.last = tag, named, first, first
         self.left_out = left_out or bool(parent and parent.left_out)
         self.in_main = tag in MAIN or bool(parent and parent.in_main)
-        self.in_prose = bool(parent and (parent.in_prose or (parent.in_main and tag in PROSE)))
+        self.in_prose = tag in PROSE or bool(parent and parent.in_prose)
+        self.in_link = tag == "a" or bool(parent and parent.in_link)
+        self.letters = self.linked = 0  # of the text inside, and of its links
+        self.has_prose = False
         self.digest = xxhash.xxh64(tag)
 
+    def is_menu(self) -> bool:
+        """Whether most of the text is links, outside an article."""
+        return not self.in_main and 2 * self.linked > self.letters
+
 
 class Page(HTMLParser):
     """Reads a page into ``elements`` and ``blocks`` of text."""
@@ -115,8 +125,13 @@ class Page(HTMLParser):
         while len(self.open) > depth:
             element = self.open.pop()
             element.last = len(self.blocks)
+            element.has_prose |= element.tag in PROSE and element.letters > 0 and not element.is_menu()
             if self.open:
-                self.open[-1].digest.update(element.digest.digest())
+                parent = self.open[-1]
+                parent.digest.update(element.digest.digest())
+                parent.letters += element.letters
+                parent.linked += element.linked
+                parent.has_prose |= element.has_prose
                 self.elements.append(element)
 
     def _end_head(self) -> None:
@@ -166,6 +181,9 @@ class Page(HTMLParser):
         self.open[-1].digest.update(data.encode("utf-8", "replace"))
         if not self.open[-1].left_out:
             self.line.append(data)
+            letters = len(data.strip())
+            self.open[-1].letters += letters
+            self.open[-1].linked += letters * self.open[-1].in_link
 
     def _length(self, blocks: Iterable[int]) -> int:
         return sum(len(self.blocks[i][1]) for i in blocks)
@@ -203,7 +221,10 @@ class Page(HTMLParser):
         return [
             e.digest.intdigest() - (1 << 63)
             for e in self.elements
-            if any(i not in self.away for i in range(e.first, e.last)) and not e.in_prose and e.tag not in MAIN | INLINE | {"html", "body"}
+            if e.tag not in NO_TEMPLATE
+            and not e.has_prose
+            and (e.is_menu() or not e.in_prose)
+            and any(i not in self.away for i in range(e.first, e.last))
         ]
 
     def text(self, template: Iterable[int] = ()) -> str:
@@ -225,7 +246,10 @@ def host(url: str) -> Column:
 
 
 def _parts(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
-    """Page, host, hash of the page's text, and the hash of each part that may be template."""
+    """Page, host, hash of the page's text, and the hash of each part that may be template.
+
+    Every page with text also has a row without a part, so that pages can be counted.
+    """
     schema = T.StructType(
         [pages.schema[key], *T._parse_datatype_string("host string, content long, part long")]
     )
@@ -235,8 +259,8 @@ def _parts(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
             out: list[list] = [[], [], [], []]
             for value, site, source in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 page = Page(source or "")
-                parts = page.candidates()
-                if parts:
+                if page.blocks:
+                    parts = [None, *page.candidates()]
                     content = xxhash.xxh64_intdigest(page.own_text()) - (1 << 63)
                     for column, values in zip(out, ([value], [site], [content], parts), strict=True):
                         column += values if values is parts else values * len(parts)
@@ -256,7 +280,10 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     """
     parts = saved(_parts(pages, key, url, html))
     different = parts.select("host", "part", "content").distinct().groupBy("host", "part").count()
-    template = different.where(F.col("count") >= TEMPLATE_PAGES).select("host", "part")
+    different = saved(different.where(F.col("part").isNull() | (F.col("count") >= TEMPLATE_PAGES)))
+    least = different.where("part is null").select("host", (F.col("count") * TEMPLATE_SHARE).alias("least"))
+    shared = different.where("part is not null").join(least, "host")
+    template = shared.where(F.col("count") >= F.col("least")).select("host", "part")
     marked = saved(parts.join(template, ["host", "part"]).groupBy(key).agg(F.collect_set("part").alias("__template")))
     few = marked.count() <= BROADCAST_PAGES
     read = pages.select(key, F.col(url).alias("url"), F.col(html).alias("html"))

@@ -53,6 +53,16 @@ def test_names_leave_out_whole_menus_only():
         assert pages.Page(f"<div>{story}</div>{box}").text() == text
 
 
+def test_template_is_what_a_good_part_of_a_site_shares(spark):
+    """Invented pages: a few of many share a box, and all share a menu, a notice and a heading."""
+    menu = "<div><ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul></div><div>All rights reserved</div>"
+    page = menu + "<section><h2>Ingredients</h2></section><p>Text {}</p>{}"
+    rows = [(i, "https://a.example/", page.format(i, "<div>See part two</div>" if i < 6 else "")) for i in range(60)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = {i: f"Ingredients\n\nText {i}" + "\n\nSee part two" * (i < 6) for i in range(60)}
+    assert {r.page_id: r.text for r in got} == want
+
+
 def test_shards_are_even_and_keep_groups(spark):
     draw = random.Random(1)
     rows = [(i, draw.randint(1, 3000), f"own {i}") for i in range(3000)]
