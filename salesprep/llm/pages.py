@@ -228,16 +228,21 @@ class Page(HTMLParser):
         ]
 
     def text(self, template: Iterable[int] = ()) -> str:
-        """The blocks that are left, those of the article alone if there is one."""
+        """The blocks that are left, those in articles alone if one is longer than all text outside.
+
+        Otherwise the story may stand outside, with articles as teasers around it.
+        """
         dropped = set(self.away)
         known = set(template)
         if known:
             for e in self.elements:
                 if e.digest.intdigest() - (1 << 63) in known:
                     dropped.update(range(e.first, e.last))
-        in_main = any(main for i, (main, _) in enumerate(self.blocks) if i not in dropped)
-        kept = [t for i, (main, t) in enumerate(self.blocks) if main >= in_main and i not in dropped]
-        return "\n\n".join(kept)
+        left = [i for i in range(len(self.blocks)) if i not in dropped]
+        inside = [i for i in left if self.blocks[i][0]]
+        if self._largest_main(dropped)[0] > self._length(left) - self._length(inside):
+            left = inside
+        return "\n\n".join(self.blocks[i][1] for i in left)
 
 
 def host(url: str) -> Column:

@@ -63,6 +63,14 @@ def test_template_is_what_a_good_part_of_a_site_shares(spark):
     assert {r.page_id: r.text for r in got} == want
 
 
+def test_a_story_outside_articles_stays():
+    """Invented page: many teasers together are longer than the story, none of them alone."""
+    teasers = "".join(f"<article><h3>Next {i}</h3><p>Read this too</p></article>" for i in range(20))
+    text = pages.Page("<div><p>" + "The story. " * 20 + f"</p></div>{teasers}").text()
+    assert text.startswith("The story. The story.") and text.endswith("Next 19\n\nRead this too")
+    assert pages.Page("<p>Up</p><article><p>The story</p></article>").text() == "The story"
+
+
 def test_shards_are_even_and_keep_groups(spark):
     draw = random.Random(1)
     rows = [(i, draw.randint(1, 3000), f"own {i}") for i in range(3000)]
