@@ -1,13 +1,11 @@
 """Shards of equal size that keep linked documents together.
 
-Documents start in the shard that their id's hash names. Then labels spread in
-rounds: each document looks at the documents it is linked with (here: those
-with an equal text) and moves to the shard that holds most of them, as far as
-the shards' quotas allow. Documents with the same links that stand in one
-shard move as one row of a small table, so a round costs little.
-
-Documents without links cut nothing wherever they go. They are placed last,
-largest first, into the shard with the least in it, which evens the sizes out.
+Linked documents (here: those with an equal text) form a group, and a document
+without links is a group of its own. Groups are placed whole, largest first.
+The few large ones each go where they leave the least room; a group is divided
+only if no shard has room for it. All others go to the shard with the least in
+it, which evens the sizes out. They are counted by size, so that a small table
+says where each of them goes.
 """
 
 from __future__ import annotations
@@ -16,76 +14,59 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.llm.common import ranked, saved, table
 
 SHARDS = 8
-ROUNDS = 12
-PIECES = 32  # a group larger than this part of a shard can be divided
-RANKS = 1 << 40  # more than the documents of one size
+PIECES = 256  # a group with more than this part of a shard's bytes or rows is placed by itself
+RANKS = 1 << 40  # more than the groups of one size
 
 
-def _hashed(n: int, *cols: str | Column) -> Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int")
+def _place_large(cells: pd.DataFrame, shards: int, quota: float) -> tuple[list[tuple[int, int, int]], list[float]]:
+    """Shards for the pieces of large groups, and how full that makes each shard.
 
-
-def _spread_labels(cells: DataFrame, shards: int, quota: float) -> DataFrame:
-    """Move ``cells`` (link, piece, origin, bytes, shard) towards their neighbours.
-
-    A shard takes in no more than its quota leaves room for: if more wants to
-    come, a share of it, chosen by hash, does. A full shard attracts nothing.
+    ``cells`` has ``link``, ``piece`` and ``bytes``. Rows of the result: link,
+    piece, shard.
     """
-    for turn in range(ROUNDS):
-        cells = saved(cells)
-        loads = {r.shard: r.bytes for r in cells.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
-        room = {s: max(0.0, quota - loads.get(s, 0)) for s in range(shards)}
-        is_open = F.col("shard").isin([s for s in room if room[s] > quota / PIECES])
-        beside = cells.groupBy("link", "shard").agg(F.sum("bytes").alias("near"))
-        liked = beside.where(is_open).groupBy("link").agg(F.max(F.struct("near", _hashed(1 << 30, "link", "shard"), "shard")).alias("best"))
-        wishes = cells.join(liked.select("link", "best.near", F.col("best.shard").alias("to")), "link", "left")
-        # a full shard keeps what it has if no open one holds more of the group
-        mine = beside.withColumnRenamed("near", "here")
-        wishes = saved(
-            wishes.join(mine, ["link", "shard"]).withColumn(
-                "goes", F.coalesce((F.col("to") != F.col("shard")) & ((F.col("near") >= F.col("here"))), F.lit(False))
-            )
-        )
-        demand = {r.to: r.bytes for r in wishes.where("goes").groupBy("to").agg(F.sum("bytes").alias("bytes")).collect()}
-        if not demand:
-            break
-        share = F.lit(0.0)
-        for shard, wanted in demand.items():
-            share = F.when(F.col("to") == shard, min(1.0, room[shard] / wanted)).otherwise(share)
-        chosen = _hashed(1 << 20, F.lit(turn), "link", "piece") < share * (1 << 20)
-        moved = F.when(F.col("goes") & chosen, F.col("to")).otherwise(F.col("shard"))
-        cells = wishes.select("link", "piece", "origin", "bytes", moved.alias("shard"))
-    return saved(cells)
-
-
-def _within(cells: DataFrame, quota: float) -> DataFrame:
-    """Leave out cells, chosen by hash, until no shard is over its quota.
-
-    Their documents are placed anew, together with those without links.
-    """
-    turn = 0
-    while True:
-        loads = {r.shard: r.bytes for r in cells.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
-        over = {shard: load for shard, load in loads.items() if load > quota}
-        if not over:
-            return cells
-        kept = F.lit(1.0)
-        for shard, load in over.items():
-            kept = F.when(F.col("shard") == shard, 0.98 * quota / load).otherwise(kept)
-        turn += 1
-        cells = saved(cells.where(_hashed(1 << 20, F.lit(-turn), "link", "piece", "origin") < kept * (1 << 20)))
+    loads = [0.0] * shards
+    most = quota * 1.001
+    plan: list[tuple[int, int, int]] = []
+
+    def divide(link: int, pieces: list[tuple[int, int]]) -> None:
+        shard = int(np.argmin(loads))
+        for size, piece in pieces:
+            if loads[shard] + size > most:
+                shard = int(np.argmin(loads))
+            loads[shard] += size
+            plan.append((link, piece, shard))
+
+    groups: dict[int, list[tuple[int, int]]] = {}
+    for link, piece, size in cells.itertuples(index=False):
+        groups.setdefault(int(link), []).append((int(size), int(piece)))
+    sizes = {link: sum(size for size, _ in pieces) for link, pieces in groups.items()}
+    without_room = []
+    for link in sorted(groups, key=lambda link: (-sizes[link], link)):
+        pieces = sorted(groups[link], reverse=True)
+        fitting = [s for s in range(shards) if loads[s] + sizes[link] <= most]
+        if fitting:
+            shard = max(fitting, key=loads.__getitem__)
+            loads[shard] += sizes[link]
+            plan += [(link, piece, shard) for _, piece in pieces]
+        elif sizes[link] > most:
+            divide(link, pieces)
+        else:
+            without_room.append((link, pieces))
+    for link, pieces in without_room:
+        divide(link, pieces)
+    return plan, loads
 
 
 def _fill(classes: pd.DataFrame, loads: list[float]) -> np.ndarray:
-    """Share documents out by size, largest first, each to the emptiest shard.
+    """Share groups out by size, largest first, each to the emptiest shard.
 
-    ``classes`` has ``size``, ``count`` and ``mean`` of documents about as large as
+    ``classes`` has ``size``, ``count`` and ``mean`` of groups about as large as
     each other. Rows of the result: size, first number, count, shard.
     """
     plan = []
@@ -120,42 +101,40 @@ def shard_documents(docs: DataFrame, key: str, size: str, link: list[str], shard
     own; an empty table gives no rows.
     """
     docs = docs.drop("shard", "slot")
-    total = docs.agg(F.sum(size)).first()[0] or 0
-    quota = total / shards
-    groups = docs.select(F.xxhash64(*link).alias("link"), F.col(size).alias("size"))
-    groups = groups.groupBy("link").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
-    # at most shards * PIECES groups can be this large
-    pieces = F.ceil(F.col("bytes") * PIECES / max(quota, 1)).cast("int")
-    large = F.broadcast(groups.where(F.col("n") > 1).select(F.col("link").alias("__link"), pieces.alias("__pieces")).where("__pieces > 1"))
-    known = docs.withColumns({"__link": F.xxhash64(*link), "__origin": _hashed(shards, key)}).join(large, "__link", "left")
-    known = known.withColumn("__piece", _hashed(1 << 30, key) % F.coalesce("__pieces", F.lit(1)))
-    cell = ["__link", "__piece", "__origin"]
-    cells = known.groupBy(*cell).agg(F.sum(size).alias("bytes")).toDF("link", "piece", "origin", "bytes")
-    together = groups.where("n > 1").select("link")
-    settled = _spread_labels(
-        cells.join(together, "link", "left_semi").select("link", "piece", "origin", "bytes", F.col("origin").alias("shard")),
-        shards,
-        quota,
-    )
-    settled = _within(settled, quota)
-    placed = saved(known.join(settled.select("link", "piece", "origin", "shard").toDF(*cell, "shard"), cell, "left").select(*docs.columns, "shard"))
-    full = {r.shard: r.bytes for r in placed.groupBy("shard").agg(F.sum(size).alias("bytes")).collect()}
+    total, rows = docs.agg(F.sum(size), F.count(F.lit(1))).first()
+    quota = (total or 0) / shards
+    known = docs.withColumn("__link", F.xxhash64(*link))
+    groups = saved(known.groupBy("__link").agg(F.sum(size).alias("__bytes"), F.count(F.lit(1)).alias("__n")))
+
+    # at most 2 * shards * PIECES groups can be this large
+    is_large = (F.col("__bytes") * PIECES > quota) | (F.col("__n") * PIECES * shards > rows)
+    pieces = F.ceil(F.col("__bytes") * PIECES / max(quota, 1)).cast("int").alias("__pieces")
+    large = F.broadcast(groups.where(is_large).select("__link", pieces))
+    known = known.join(large, "__link", "left")
+    piece = F.pmod(F.xxhash64(key), F.col("__pieces")).cast("int")
+    cut = known.where("__pieces is not null").withColumn("__piece", piece)
+    cells = cut.groupBy("__link", "__piece").agg(F.sum(size).alias("bytes"))
+    plan, loads = _place_large(cells.toPandas(), shards, quota)
+    places = docs.sparkSession.createDataFrame(plan, "__link long, __piece int, shard int")
+    placed = cut.join(F.broadcast(places), ["__link", "__piece"]).select(*docs.columns, "shard")
 
     # sizes are told apart to one part in a thousand
-    step = F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(size)).cast("int") - 10)).cast("long")
-    free = placed.where("shard is null").withColumn("__class", F.col(size) - F.col(size) % step)
-    classes = free.groupBy(F.col("__class").alias("size")).agg(F.count(F.lit(1)).alias("count"), F.mean(size).alias("mean"))
-    plan = _fill(classes.toPandas(), [float(full.get(s, 0)) for s in range(shards)])
-    keys = plan[:, 0] * RANKS + plan[:, 1]
+    finest = F.greatest(F.lit(0), F.floor(F.log2("__bytes")).cast("int") - 10)
+    size_class = (finest * 2048 + F.floor(F.col("__bytes") / F.pow(F.lit(2), finest))).cast("long")
+    small = groups.where(~is_large).withColumn("__class", size_class)
+    classes = small.groupBy(F.col("__class").alias("size")).agg(F.count(F.lit(1)).alias("count"), F.mean("__bytes").alias("mean"))
+    shares = _fill(classes.toPandas(), loads)
+    keys = shares[:, 0] * RANKS + shares[:, 1]
 
     @F.pandas_udf("int")
     def emptiest(size_class: pd.Series, rank: pd.Series) -> pd.Series:
         at = np.searchsorted(keys, size_class.to_numpy() * RANKS + rank.to_numpy(), side="right") - 1
-        return pd.Series(plan[at, 3].astype(np.int32))
+        return pd.Series(shares[at, 3].astype(np.int32))
 
-    numbered = ranked(free, ["__class"], [key], "__rank")
-    filled = numbered.withColumn("shard", emptiest("__class", "__rank")).select(*placed.columns)
-    return ranked(saved(placed.where("shard is not null").unionByName(filled)), ["shard"], [key], "slot")
+    numbered = ranked(small, ["__class"], ["__link"], "__rank")
+    homes = numbered.select("__link", emptiest("__class", "__rank").alias("shard"))
+    others = known.where("__pieces is null").join(homes, "__link").select(*docs.columns, "shard")
+    return ranked(saved(placed.unionByName(others)), ["shard"], [key], "slot")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

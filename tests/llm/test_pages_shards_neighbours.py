@@ -86,6 +86,20 @@ def test_shards_are_even_and_keep_groups(spark):
     assert sharding.shard_documents(saved(docs.limit(0)), "doc_id", "size", ["link"]).count() == 0
 
 
+@pytest.mark.parametrize("n_groups", [150, 4000])
+def test_groups_stay_whole_where_they_fill_the_shards(spark, n_groups):
+    draw = random.Random(n_groups)
+    sizes = [draw.randint(100, 3000) for _ in range(n_groups)]
+    rows = [(3 * i + n, size, f"group {i}") for i, size in enumerate(sizes) for n in range(3)]
+    rows += [(100_000 + i, sum(sizes) // 10_000, f"own {i}") for i in range(300)]  # one part in a hundred
+    docs = saved(spark.createDataFrame(rows, "doc_id long, size long, link string"))
+    got = sharding.shard_documents(docs, "doc_id", "size", ["link"]).toPandas()
+    loads = got.groupby("shard")["size"].sum()
+    assert len(got) == len(rows) and len(loads) == 8 and loads.max() < 1.01 * loads.min()
+    spread = got.groupby("link")["shard"].nunique()
+    assert (spread > 1).sum() <= (7 if n_groups == 150 else 0)  # the last large ones may find no room
+
+
 @pytest.mark.parametrize("slice_rows", [neighbours.SLICE, 7])
 def test_neighbours_against_all_rows(spark, monkeypatch, slice_rows):
     monkeypatch.setattr(neighbours, "SLICE", slice_rows)
