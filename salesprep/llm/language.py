@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesprep.llm.common import hash_sample, held_out, table, text_slices
+from salesprep.llm.common import held_out, ranked, table, text_slices
 
 PROFILE = 300
 TRAINING_ROWS = 4000
@@ -109,9 +109,11 @@ class LanguageModel:
 
 
 def learned(docs: DataFrame, key: str, text: str, lang: str, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """A model of the languages in ``docs``, from at most ``rows`` labelled documents."""
-    labelled = hash_sample(docs.where(F.col(lang).isNotNull()).select(key), key, rows).distinct()
-    return LanguageModel(profiles(docs.where(F.col(lang).isNotNull()).join(F.broadcast(labelled), key), text, lang))
+    """A model of the languages in stored ``docs``, from at most ``rows`` documents of each."""
+    labelled = docs.where(F.col(lang).isNotNull())
+    numbered = ranked(labelled.select(key, lang), [lang], [key], "__place")
+    chosen = numbered.where(F.col("__place") < rows).select(key, lang).distinct()
+    return LanguageModel(profiles(labelled.join(F.broadcast(chosen), [key, lang]), text, lang))
 
 
 def training_part(docs: DataFrame) -> DataFrame:

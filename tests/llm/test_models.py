@@ -32,6 +32,12 @@ def test_scores_of_held_out_documents(spark, mid_dir, query, label, least):
     assert area_under_curve(rows[label].to_numpy(), rows["score"].to_numpy()) > least
 
 
+def test_a_rare_language_gets_a_profile(spark):
+    rows = [(i, "the cat sat on the mat", "en") for i in range(3000)] + [(5000, "êtes-vous là", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.learned(docs, "doc_id", "text", "lang", rows=20).names == ["en", "fr"]
+
+
 def test_network_slopes_match_differences():
     net = toxicity.Network(hidden=3)
     net.weights = {name: w.astype(float) for name, w in net.weights.items()}
