@@ -137,15 +137,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Returns ``key``, ``fingerprint`` (16 hexadecimal digits) and
     ``component_id``, the smallest key among all documents that can be reached
-    over links. NULL and empty texts have fingerprint 0 and are linked like
+    over links, or NULL if none of them has one. NULL and empty texts have fingerprint 0 and are linked like
     any other. Equal rows stay; an empty table gives no rows.
     """
     marked = saved(fingerprints(docs, key, text))
-    nodes = saved(marked.groupBy(F.col("bits").alias("node")).agg(F.min(key).alias("label")))
+    nodes = saved(marked.groupBy(F.col("bits").alias("node")).agg(F.min(key).alias("least")))
     links = linked_fingerprints(nodes.select(F.col("node").alias("bits")))
-    groups = smallest_reachable(nodes, links).select(
-        F.col("node").alias("bits"), F.col("label").alias("component_id")
-    )
+    # keys can be missing or repeated, so fingerprints name the groups until they are complete
+    reached = smallest_reachable(nodes.select("node", F.col("node").alias("label")), links)
+    least = saved(reached.join(nodes, "node").groupBy("label").agg(F.min("least").alias("component_id")))
+    groups = reached.join(least, "label").select(F.col("node").alias("bits"), "component_id")
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
     return marked.join(groups, "bits", "left").select(key, digits, "component_id")
 

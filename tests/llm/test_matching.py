@@ -70,3 +70,12 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     groups = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(odd_docs).collect()}
     assert groups[6][1] == 1 and groups[3] == groups[2] == ("0" * 16, 2)
     assert simhash.near_duplicates(no_docs).count() == 0
+
+
+def test_documents_without_an_id_still_link_others(spark, monkeypatch):
+    """Made-up fingerprints: the middle one is three bits from both others, which are six apart."""
+    rows = [(2, 0b111000), (None, 0), (1, 0b111), (1, -1), (None, 255 << 20)]
+    marked = spark.createDataFrame(rows, "doc_id long, bits long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, key, text: marked)
+    got = {(r.doc_id, int(r.fingerprint, 16)): r.component_id for r in simhash.near_duplicates(marked).collect()}
+    assert got == {(2, 56): 1, (None, 0): 1, (1, 7): 1, (1, (1 << 64) - 1): 1, (None, 255 << 20): None}
