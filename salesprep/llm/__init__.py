@@ -2,7 +2,8 @@
 
 Each module holds one operator: token packing, page text extraction, language
 identification, benchmark decontamination, toxicity and quality scores, token
-counts, sharding, near-duplicate groups and nearest neighbours. Every module
+counts, sharding, near-duplicate groups, nearest neighbours, quality rules, hard
+negatives and the divergence of sources. Every module
 offers functions over any DataFrame, and one function of (spark, folder) that
 applies the operator to the folder's whole table.
 """
