@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesprep.sources.sinks import shared_root
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

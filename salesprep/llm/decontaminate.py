@@ -29,6 +29,7 @@ from salesprep.llm.common import flat_text, table, text_slices
 WINDOW = 13
 GRAM = 7
 PART_WORDS = 1_000_000  # of the benchmark, about 40 MB in each task
+PIECE = 1 << 18  # bytes of text whose words are hashed at once
 
 # Words are digits, lower-case letters and all characters beyond ASCII.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -44,13 +45,40 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _after_word(flat: np.ndarray, at: int) -> int:
+    """The first place from ``at`` on that follows a separator, or the end."""
+    while at < len(flat):
+        separators = np.flatnonzero(~IN_WORD[LOWER[flat[at : at + PIECE]]])
+        if len(separators):
+            return at + int(separators[0]) + 1
+        at += PIECE
+    return len(flat)
+
+
 def word_hashes(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word of all texts, and how many words lie before each text."""
+    """A hash per word of all texts, and how many words lie before each text.
+
+    Hashing takes about fifty times a text's size, so it is done piece by piece.
+    """
+    hashes, before = [np.zeros(0, np.uint64)], np.zeros(len(bounds), np.int64)
+    start = done = 0
+    while start < len(flat):
+        stop = _after_word(flat, start + PIECE)
+        own = slice(*np.searchsorted(bounds, (start, stop)))
+        found, starts = _hashed(flat[start:stop], bounds[own] - start)
+        before[own] = done + np.searchsorted(starts, bounds[own] - start)
+        hashes.append(found)
+        start, done = stop, done + len(found)
+    before[np.searchsorted(bounds, len(flat)) :] = done
+    return np.concatenate(hashes), before
+
+
+def _hashed(flat: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word and where it starts; a new text starts at each of ``heads``."""
     flat = LOWER[flat]
     inside = IN_WORD[flat]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
-    heads = bounds[:-1][bounds[:-1] < len(flat)]
     first[heads] = inside[heads]  # a word ends where its text ends
     starts = np.flatnonzero(first)
     hashes = np.zeros(len(starts), np.uint64)
@@ -63,7 +91,7 @@ def word_hashes(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
         ends = np.flatnonzero(np.diff(word[at], append=-1))
         sums = np.cumsum(letters, dtype=np.uint64)[ends]
         hashes = _mixed(np.diff(sums, prepend=np.uint64(0)))
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes, starts
 
 
 def gram_hashes(words: np.ndarray, length: int, salt: int = 0) -> np.ndarray:

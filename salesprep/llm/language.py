@@ -8,12 +8,12 @@ where it is missing. The language with the smallest sum wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from salesprep.llm.common import held_out, ranked, table, text_slices
 PROFILE = 300
 TRAINING_ROWS = 4000
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 LETTER_BITS = 21  # enough for any character; three of them fit one number
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -22,10 +23,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from salesprep.llm.common import table, text_slices
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+WHOLE_TOKENIZER = "byte_bpe_50k.json"  # the same vocabulary in another library's form
+LONG_BLANK = 100_000  # white-space characters in a row; from a million on the faster encoder fails
+BLANK = re.compile(rf"\s{{{LONG_BLANK}}}")
 END_OF_TEXT = {"<|endoftext|>": 50256}
 # How the vocabulary's texts are split before pairs are merged.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -46,8 +51,16 @@ def encoding(folder: str) -> tiktoken.Encoding:
     )
 
 
+@lru_cache(maxsize=2)
+def whole_tokenizer(folder: str) -> Tokenizer:
+    """The slower encoder with the same ids, for texts that the other can't take."""
+    return Tokenizer.from_file(os.path.join(folder, WHOLE_TOKENIZER))
+
+
 def encode(text: str, folder: str) -> np.ndarray:
     """Token ids of a whole text (32-bit unsigned)."""
+    if len(text) >= LONG_BLANK and BLANK.search(text):
+        return np.array(whole_tokenizer(folder).encode(text, add_special_tokens=False).ids, np.uint32)
     return encoding(folder).encode_to_numpy(text, allowed_special="all")
 
 

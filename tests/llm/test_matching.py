@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+
+import numpy as np
+import pyarrow as pa
 
 from salesprep.llm import components, decontaminate, simhash
+from salesprep.llm.common import flat_text
 
 
 def test_hits_equal_a_plain_search(spark):
@@ -44,6 +49,27 @@ def test_hits_equal_a_plain_search(spark):
         assert sorted(map(tuple, rows), key=str) == sorted(want, key=str)
 
 
+def test_words_hash_alike_in_pieces_of_any_size(monkeypatch):
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("abÉ -.9", k=draw.randint(0, 40))) for _ in range(80)] + ["a" * 90, ""]
+    flat, bounds = flat_text(pa.array(texts))
+    hashes, before = decontaminate.word_hashes(flat, bounds)
+    words = [re.findall("[abÉé9]+", text.lower()) for text in texts]
+    assert before.tolist() == np.cumsum([0, *map(len, words)]).tolist()
+    assert len(set(hashes.tolist())) == len({w for own in words for w in own})
+    for piece in (1, 7, 64):
+        monkeypatch.setattr(decontaminate, "PIECE", piece)
+        in_pieces = decontaminate.word_hashes(flat, bounds)
+        assert (in_pieces[0] == hashes).all() and (in_pieces[1] == before).all()
+
+
+def test_an_empty_side_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "some text", 5)], "doc_id long, text string, n_words int")
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert decontaminate.contamination(docs, items).collect() == [(1, 2, [], [])]
+    assert decontaminate.contamination(docs.limit(0), items).count() == 0
+
+
 def test_linked_fingerprints_equal_all_pairs(spark):
     draw = random.Random(2)
     bits = set()

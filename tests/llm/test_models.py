@@ -71,6 +71,7 @@ def test_odd_rows_get_defined_scores(odd_docs, no_docs):
         none = module.learned(no_docs, labels, "good")
         assert {r.p for r in odd_docs.select(none.column("text").alias("p")).collect()} == {0.5}
     assert language.learned(no_docs, "doc_id", "text", "lang").predict("text") == ("und", 0.0)
+    assert {model.predict(text) for text in ("½", "²", "Ⅷ", "٣ _", "\u0301")} == {("und", 0.0)}
 
 
 def test_isotonic_curve_pools_what_falls():

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -59,6 +60,15 @@ def test_packed_pieces_hold_every_token_once(odd_docs, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\t", " \n"])
+def test_long_blanks_give_the_tokenizers_ids(blank):
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for n in (tokens.LONG_BLANK - 1, tokens.LONG_BLANK, 2_000_000):
+        text = f"before{blank * (n // len(blank))}after it"
+        assert tokens.encode(text, folder).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_crossing_tokens_follow_the_rule():
     ends, sizes = np.array([4, 4, 10]), np.array([3, 4, 3])  # the second token covers bytes 3 to 6
     assert [tokens.attribute(ends, sizes, rule)[0].tolist() for rule in ("first", "last", "most")] == [
