@@ -23,7 +23,6 @@ operation: no shuffle, and filters on the result are pushed into each scan.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from salesprep.functions.columns import (
     strict_iso_date,
     strict_whole_number,
 )
+from salesprep.operators.combine import union_by_name
 from salesprep.sources.tables import FEEDS, Sources
 
 # Conformed order-line columns and their types, in output order.
@@ -205,7 +205,7 @@ def union_lines(
         if with_feed:
             df = df.select(F.lit(name).alias("feed"), *df.columns)
         parts.append(df)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return union_by_name(parts)
 
 
 def lines_under_both_rules(src: Sources) -> DataFrame:
@@ -222,7 +222,7 @@ def lines_under_both_rules(src: Sources) -> DataFrame:
     for name, df in conform_feeds(src).items():
         if name != "orders_central":
             parts.append(df.select(*[F.struct(*LINE_NAMES).alias(rules) for rules in ("catalog", "file")]))
-    return reduce(DataFrame.unionByName, parts)
+    return union_by_name(parts)
 
 
 def clean_central(raw: DataFrame) -> DataFrame:

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions.columns import days_between, month_start, year_of
+from salesprep.operators.clean import derive_columns
 from salesprep.operators.combine import null_safe_left_join
 from salesprep.plans.detail import JOIN_KEYS
 
 
 def with_sale_year(lines: DataFrame) -> DataFrame:
     """Add ``year_of_sale``, the calendar year of the order date."""
-    return lines.withColumn("year_of_sale", year_of("order_date"))
+    return derive_columns(lines, {"year_of_sale": year_of("order_date")})
 
 
 def with_days_to_ship(lines: DataFrame) -> DataFrame:
     """Add ``days_to_ship``: ship date minus order date in days."""
-    return lines.withColumn("days_to_ship", days_between("order_date", "ship_date"))
+    return derive_columns(lines, {"days_to_ship": days_between("order_date", "ship_date")})
 
 
 def with_month(lines: DataFrame) -> DataFrame:
     """Add ``month``, the first day of the order date's month."""
-    return lines.withColumn("month", month_start("order_date"))
+    return derive_columns(lines, {"month": month_start("order_date")})
 
 
 def returned_keys(claims: DataFrame) -> DataFrame:

@@ -7,17 +7,24 @@ claimed several times is still one line and nothing is multiplied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesprep.functions.columns import discount_band, normalized_name
+from salesprep.functions.columns import discount_band, month_start, normalized_name
 from salesprep.plans.detail import JOIN_KEYS, build_returns_detail, notes_parts
 from salesprep.plans.feeds import union_lines
 from salesprep.plans.lines import flag_returned, with_sale_year
+from salesprep.plans.quality import one_row_per_delivery
 from salesprep.sources.tables import Sources
 
 # How many products the most-claimed list shows.
 TOP_CLAIMED_PRODUCTS = 20
+# A month's returns of a product are suspect when chance explains them with less than this probability.
+BATCH_CHANCE = 0.001
 
 
 def _returned_lines(src: Sources) -> DataFrame:
@@ -205,6 +212,44 @@ def repeated_claims(claims: DataFrame) -> DataFrame:
     return groups.filter(F.col("claims") > 1)
 
 
+def at_least(returned: pd.Series, lines: pd.Series, rate: pd.Series) -> pd.Series:
+    """The chance that so many lines or more are returned, each with the same probability.
+
+    For counts above the expected one. This binomial tail is summed from its
+    first and largest term on, each following from the one before, until what is
+    left can't matter.
+    """
+    n, p = lines.to_numpy(float), rate.to_numpy(float)
+    k = returned.to_numpy(float)
+    odds = np.divide(p, 1 - p, out=np.zeros_like(p), where=p < 1)
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        log_first = log_gamma(n + 1) - log_gamma(k + 1) - log_gamma(n - k + 1) + k * np.log(p) + (n - k) * np.log1p(-p)
+    term = np.exp(log_first)
+    total, i = term.copy(), k.copy()
+    while ((i < n) & (term > 1e-17 * total)).any():
+        term = term * np.maximum(n - i, 0) / (i + 1) * odds
+        total, i = total + term, i + 1
+    return pd.Series(np.where((k <= 0) | (p >= 1), 1.0, np.minimum(total, 1.0)))
+
+
+def suspect_batches(lines: DataFrame, claims: DataFrame, chance: float = BATCH_CHANCE) -> DataFrame:
+    """Products' shipping months with so many returns that chance hardly explains them.
+
+    A batch is judged by its product's own return rate over all months. Only
+    batches above that rate are examined, as the others are likely by chance.
+    """
+    shipped = flag_returned(lines.where("ship_date is not null"), claims)
+    batches = shipped.groupBy("product_id", month_start("ship_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("is_returned").alias("returned_lines")
+    )
+    product = Window.partitionBy("product_id")
+    usual = F.sum("returned_lines").over(product) / F.sum("lines").over(product)
+    often = batches.withColumn("usual_rate", usual).where(F.col("returned_lines") > F.col("lines") * F.col("usual_rate"))
+    tail = F.pandas_udf(at_least, "double")("returned_lines", "lines", "usual_rate")
+    return often.withColumn("chance", tail).where(F.col("chance") < chance)
+
+
 # Queries over a folder of source tables -------------------------------------
 
 
@@ -274,3 +319,9 @@ def returns_orphans(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines claimed more than once, re-deliveries told from new claims."""
     return repeated_claims(Sources.from_folder(spark, folder).claims)
+
+
+def bad_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose lines shipped in one month came back far more often than usual."""
+    src = Sources.from_folder(spark, folder)
+    return suspect_batches(one_row_per_delivery(union_lines(src, "catalog", with_feed=True)), src.claims)

@@ -30,13 +30,15 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create database ``name`` (at ``location`` if given) unless it exists."""
+    """Create database ``name`` (at ``location`` if given) unless it exists.
+
+    The name may start with that of a catalog: ``catalog.schema``.
+    """
     if spark.catalog.databaseExists(name):
         return
-    if location:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    place = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}{place}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -76,12 +78,16 @@ def publish_outputs(
 
 
 def table_locations(spark: SparkSession, names: Iterable[str]) -> dict[str, str]:
-    """A stable folder per table inside its database's location."""
+    """A stable folder per table inside its database's location.
+
+    Tables of a database without a location are left to their catalog.
+    """
     out = {}
     for name in names:
         database, _, table = name.rpartition(".")
         root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-        out[name] = f"{root.rstrip('/')}/{table}"
+        if root:
+            out[name] = f"{root.rstrip('/')}/{table}"
     return out
 
 
