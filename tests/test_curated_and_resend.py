@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesprep.plans import curated, feeds, jobs, models, reports
@@ -104,3 +105,35 @@ def test_dates_in_the_reserve_are_whole_days(spark):
         "order_id string, product_id string, return_reason string, reported_at timestamp")
     row = models.later_returns(lines, claims).first()
     assert (row.claimed_sales, row.later_sales) == (100.0, 100.0)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_star_tables_give_back_every_line(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = {r.table_name: r.rows for r in curated.sales_star_job(spark, folder).collect()}
+    lines = spark.table(curated.CURATED_TABLE)
+    star = {name.split(".")[1]: spark.table(name) for name in rows}
+    assert rows["sales.order_lines"] == lines.count()
+    days = star["days"].select("day_key", "day")
+    joined = (
+        star["order_lines"].join(star["products"], "product_id").join(star["places"], "place_key")
+        .join(days.toDF("order_day", "order_date"), "order_day").join(days.toDF("ship_day", "ship_date"), "ship_day")
+    )
+    own = [c for c in lines.columns if c != "product_name"]
+    assert joined.count() == lines.count() and joined.select(own).exceptAll(lines.select(own)).count() == 0
+
+
+def test_repair_restores_years_and_amounts(spark, small_dir):
+    """Invented lines: one lost its date, one its amount, one both without a way to restore them."""
+    rows = [("w", 1, "CE-2016-1", "p", "Central", None, None, 2, 50.0), ("w", 2, "CE-2017-2", "p", "Central", 9.0, None, 1, 0.0),
+            ("w", 3, "odd", "q", "Central", None, None, 1, 0.0)]
+    lines = spark.createDataFrame(rows, "feed string, row_id long, order_id string, product_id string, region string, sales double, order_date date, quantity int, discount double")
+    usual = spark.createDataFrame([("p", 10.0), ("q", -1.0)], "product_id string, usual_price double")
+    repaired = curated.repaired_lines(lines, usual)
+    assert {(r.row_id, r.column_name, r.value) for r in curated.restored_values(repaired).collect()} == {
+        (1, "year_of_sale", "2016"), (1, "sales", "10.0"), (2, "year_of_sale", "2017")}
+    got = {r.year_of_sale: tuple(r)[2:] for r in curated.repair_effect(repaired).collect()}
+    assert got == {None: (3, 1, 9.0, 0.0), 2016: (0, 1, 0.0, 10.0), 2017: (0, 1, 0.0, 9.0)}
+    effect = curated.repaired_sales_job(spark, small_dir).toPandas()
+    totals = effect.groupby("region")[["lines_before", "lines_after"]].sum()
+    assert (totals["lines_before"] == totals["lines_after"]).all() and (effect["sales_after"].sum() >= effect["sales_before"].sum())
