@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesprep.operators.aggregate import group_median
 from salesprep.plans import deliveries, history, matching, prices, returns
 from salesprep.sources.sinks import ensure_database, table_locations, work_path, write_table
+from salesprep.streaming import jobs
 
 
 def day(text):
@@ -124,3 +125,24 @@ def test_chances_equal_the_whole_binomial_sum():
         whole = math.fsum(math.exp(math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p)
                                    + (n - i) * math.log1p(-p)) for i in range(k, n + 1)) if p < 1 else 1.0
         assert chance == pytest.approx(whole, rel=1e-8)
+
+
+def test_alerts_come_once_the_due_date_has_passed(spark, tmp_path):
+    """A stop between the batches neither loses nor repeats an alert."""
+    event = "kind string, day string, row_id long"
+    batches = [
+        [("ordered", "2020-01-01", 1), ("ordered", "2020-01-01", 2), ("ordered", "2020-01-02", 3)],
+        [("shipped", "2020-01-15", 1)],  # on the due date of lines 1 and 2: too early for an alert
+        [("ordered", "2020-01-16", 4)],  # the due date of line 3, and after that of line 2
+        [("shipped", "2020-01-17", 2), ("shipped", "2020-01-17", 3)],
+    ]
+    seen = []
+    for number, batch in enumerate(batches):
+        rows = spark.createDataFrame(batch, event).select(
+            "kind", F.col("day").cast("date").alias("day"), F.lit("w").alias("feed"), "row_id", F.lit("o").alias("order_id"))
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/events")
+        stream = spark.readStream.schema(jobs.EVENT_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{tmp_path}/events")
+        jobs.unshipped_alerts(stream, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint").awaitTermination()
+        alerts = spark.read.schema("row_id long, due_date date").parquet(f"{tmp_path}/alerts").collect()
+        seen.append(sorted((r.row_id, str(r.due_date)) for r in alerts))
+    assert seen == [[], [], [(2, "2020-01-15")], [(2, "2020-01-15"), (3, "2020-01-16")]]
