@@ -119,6 +119,8 @@ def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest of ``rows`` to each query, itself left out; ties to smaller ids."""
     found = []
     if len(queries) and len(rows):
+        if rows["id"].duplicated().any():  # a row that stands twice is one neighbour
+            rows = rows[~rows.assign(vector=rows["vector"].map(bytes)).duplicated(["id", "vector"])]
         vectors, ids = _stacked(rows["vector"]), rows["id"].to_numpy()
         for query, vector in zip(queries["query"], _stacked(queries["vector"]), strict=True):
             away = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
@@ -172,8 +174,9 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
     distance in double precision. Vectors that are NULL, zero or hold a NULL
     or a number that is not finite take no part, nor do those of another length
-    than most. Equal distances go to the smaller id. An empty table, or one
-    without queries, gives no rows.
+    than most. Equal distances go to the smaller id. Equal rows count once, and a
+    query id that stands more than once is searched once, by its smallest vector.
+    An empty table, or one without queries, gives no rows.
     """
     good = vectors.where(usable(vector)).select(F.col(key).alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
     sample = hash_sample(good.select("id", "vector"), "id", SAMPLE).toPandas()["vector"]
@@ -185,7 +188,7 @@ def nearest_neighbours(
         return pd.Series(tree.leaves_of(_stacked(rows))) if len(rows) else pd.Series([], dtype="int32")
 
     rows = saved(good.where(F.size("vector") == length).withColumn("leaf", leaf_of("vector")))
-    queries = rows.where("asks").select(F.col("id").alias("query"), "vector")
+    queries = rows.where("asks").groupBy(F.col("id").alias("query")).agg(F.min("vector").alias("vector"))
     visits = _visits(tree, rows.select("id", "vector", "leaf"), queries, k, recall)
 
     # there are no more leaves than sampled vectors, so their sizes are a small table

@@ -108,9 +108,11 @@ def test_neighbours_against_all_rows(spark, monkeypatch, slice_rows):
     vectors[100:160] = vectors[100]  # equal vectors: ties go to the smaller id
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(2000, None), (2020, [0.0] * 8), (2040, [float("nan")] * 8), (2060, [None] * 8), (2080, [1.0])]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    again = rows[:90] * 2  # queries and neighbours that stand three times
+    table = spark.createDataFrame(rows + odd + again, "vec_id long, embedding array<double>")
     got = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).toPandas()
     assert set(got["query_id"]) == set(range(0, 1500, 20))
+    assert len(got) == 750 and not got.duplicated(["query_id", "vec_id"]).any()
     found = 0
     for query, own in got.groupby("query_id"):
         away = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
