@@ -30,7 +30,7 @@ BROADCAST_PAGES = 100_000  # pages with template parts whose list may go to ever
 
 # Elements that never hold main text.
 LEFT_OUT = set(
-    "aside button canvas dialog footer form head iframe input menu nav noscript object script select style "
+    "aside button canvas dialog footer head iframe input menu nav noscript object script select style "
     "svg template textarea title".split()
 )
 # Classes, ids and roles that name such elements, alone or with words for a place or a box.
@@ -42,8 +42,8 @@ NAMED = set(
 )
 BOX = set(
     "area bar block body bottom box button buttons container content desktop fixed global group header icon icons inner "
-    "item items left link links list main mobile outer page panel post posts primary right row secondary section site "
-    "slot sticky text thread title top unit wrap wrapper".split()
+    "item items left link links list main mobile outer page panel post posts primary reader readers right row secondary section site "
+    "slot sticky text thread title top unit user users visitor visitors wrap wrapper".split()
 )
 MAIN = {"article", "main"}
 PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre ul ol dl table figure".split())
@@ -158,7 +158,7 @@ class Page(HTMLParser):
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         parent = self.open[-1]
-        named = tag not in NEVER_NAMED and named_away(names)
+        named = tag == "form" or (tag not in NEVER_NAMED and named_away(names))
         site_header = tag == "header" and not parent.in_main
         hidden = any(name == "hidden" for name, _ in attrs)
         left_out = tag in LEFT_OUT or (named and tag in INLINE) or site_header or hidden
@@ -202,9 +202,15 @@ class Page(HTMLParser):
         """Blocks in elements that their names leave out.
 
         An element around the page's article stays whatever its name. That is
-        the longest article, if all text outside named elements is shorter.
+        the longest article, if all text outside named elements is shorter. Forms
+        go as well, but for one around most of the page, as some sites have it.
         """
-        named = [e for e in self.elements if e.named and e.last > e.first]
+        whole = self._length(range(len(self.blocks)))
+        named = [
+            e for e in self.elements
+            if e.named and e.last > e.first
+            and not (e.tag == "form" and e.has_prose and 2 * self._length(range(e.first, e.last)) > whole)
+        ]
         away = {i for e in named for i in range(e.first, e.last)}
         length, article = self._largest_main(set()) if away else (0, None)
         if article and length > self._length(i for i in range(len(self.blocks)) if i not in away):

@@ -53,6 +53,15 @@ def test_names_leave_out_whole_menus_only():
         assert pages.Page(f"<div>{story}</div>{box}").text() == text
 
 
+def test_a_form_around_the_page_keeps_its_story():
+    """Invented pages, the first as sites have it that put each page into one form."""
+    story, login = "<p>" + "A long story. " * 9 + "</p>", "<form><p>Name</p><input><button>Log in</button></form>"
+    text = pages.Page(story).text()
+    assert pages.Page(f"<body><form id=page><nav>Home</nav>{story}<button>Go</button></form>").text() == text
+    assert pages.Page(f"<body>{story}{login}").text() == text
+    assert pages.Page(f"<body>{story}<section id='reader-comments'><p>So true, all of it</p></section>").text() == text
+
+
 def test_template_is_what_a_good_part_of_a_site_shares(spark):
     """Invented pages: a few of many share a box, and all share a menu, a notice and a heading."""
     menu = "<div><ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul></div><div>All rights reserved</div>"
