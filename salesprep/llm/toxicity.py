@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from salesprep.llm.common import hash_sample, held_out, table, text_slices
 
 TRAINING_ROWS = 6000
-WINDOWS_PER_TEXT = 8  # of a training document; one of them without evidence
 WINDOW, STEP = 64, 48
 HIDDEN = 8
 EPOCHS = 4
@@ -275,9 +274,9 @@ def fit(labelled: DataFrame, text: str, label: str, key: str) -> ToxicityModel:
                 out = []
                 for words, group in zip(frame["text"], frame["group"], strict=True):
                     x = other[group // 2].windows(words or "")
-                    telling = np.append(np.flatnonzero(x.any(axis=(1, 2))), np.flatnonzero(~x.any(axis=(1, 2)))[:1])
-                    chosen = telling[np.unique(np.linspace(0, len(telling) - 1, WINDOWS_PER_TEXT).astype(int))]
-                    out += [(group % 2, x[i].tobytes()) for i in chosen]
+                    # windows without any evidence are all alike, so one of them stands for all
+                    silent = np.flatnonzero(~x.any(axis=(1, 2)))
+                    out += [(group % 2, window.tobytes()) for window in np.delete(x, silent[1:], axis=0)]
                 yield pd.DataFrame(out, columns=["label", "window"])
 
         train = rows.mapInPandas(windows, "label int, window binary").toPandas()
