@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +111,42 @@ def test_groups_stay_whole_where_they_fill_the_shards(spark, n_groups):
     assert (spread > 1).sum() <= (7 if n_groups == 150 else 0)  # the last large ones may find no room
 
 
+def test_no_division_cuts_fewer_links(spark):
+    """Small groups with missing and repeated ids, against every even division of them."""
+    groups = [3, 3, 2, 2, 1, 1]
+    rows = [(None if g == 1 else g, 10, f"group {g}") for g, n in enumerate(groups) for _ in range(n)]
+    docs = saved(spark.createDataFrame(rows, "doc_id long, size long, link string"))
+    got = [(r.link, r.shard) for r in sharding.shard_documents(docs, "doc_id", "size", ["link"], shards=2).collect()]
+
+    def cut(places: list[tuple[str, int]]) -> int:
+        return sum(a[0] == b[0] and a[1] != b[1] for a, b in combinations(places, 2))
+
+    links = sorted(link for link, _ in got)
+    halves = combinations(range(len(rows)), len(rows) // 2)
+    best = min(cut([(link, int(i in half)) for i, link in enumerate(links)]) for half in map(set, halves))
+    assert len(got) == len(rows) and sum(shard for _, shard in got) == len(rows) // 2 and cut(got) == best
+
+
+def test_propagation_alone_brings_groups_together(spark):
+    """Groups scattered over full shards: nearly all meet, and no shard outgrows its quota."""
+    rows = [(g, s, 10 + g % 7) for g in range(6000) for s in {g % 4, g * 7 // 5 % 4, g // 3 % 4}]
+    cells = spark.createDataFrame(rows, "__link long, shard int, bytes long")
+    quota = sum(size for _, _, size in rows) / 4
+    got = sharding._propagated(cells, [0.0] * 4, quota).toPandas()
+    assert got["bytes"].sum() == 4 * quota
+    assert got.groupby("shard")["bytes"].sum().max() < 1.01 * max(quota, cells.groupBy("shard").sum("bytes").toPandas().iloc[:, 1].max())
+    assert (got.groupby("__link").size() == 1).mean() > 0.9
+
+
+def test_full_shards_let_documents_change_places():
+    """A circle of moves between full shards is granted, a move that leaves no room is not."""
+    wishes = pd.DataFrame([(0, 1, 3, 5), (1, 2, 3, 5), (2, 0, 9, 5)], columns=["shard", "wish", "turn", "bytes"])
+    circle = {(i, j): turns for i, j, turns in sharding._let_through(wishes, np.array([10.0, 10, 10]), 10)}
+    assert circle[0, 1] > 3 and circle[1, 2] > 3 and circle[2, 0] > 9
+    alone = sharding._let_through(wishes[:1], np.array([10.0, 10, 10]), 10)
+    assert alone == []
+
+
 @pytest.mark.parametrize("slice_rows", [neighbours.SLICE, 7])
 def test_neighbours_against_all_rows(spark, monkeypatch, slice_rows):
     monkeypatch.setattr(neighbours, "SLICE", slice_rows)
