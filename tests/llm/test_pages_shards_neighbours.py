@@ -74,6 +74,32 @@ def test_template_is_what_a_good_part_of_a_site_shares(spark):
     assert {r.page_id: r.text for r in got} == want
 
 
+@pytest.mark.parametrize("most_parts", [pages.BROADCAST_PARTS, 0])
+def test_counts_alone_find_menus_and_footers(spark, monkeypatch, most_parts):
+    """Invented pages without telling names, whose menus, boxes and footers all differ in their words."""
+    monkeypatch.setattr(pages, "BROADCAST_PARTS", most_parts)
+    story = "<h1>Head {0}</h1><div class=intro>Intro {0}</div><p>" + "The story of {0}. " * 9 + "</p>"
+    rows = []
+    for i in range(12):
+        menu = "".join(f"<li><a href=/{n}>Topic {i} {n}</a>" for n in range(2 + i % 3))
+        page = f"<nav><ul>{menu}</ul></nav><div class=x{i}>Buy {i}</div>{story.format(i)}<footer>Page {i} of us</footer>"
+        rows.append((i, "https://a.example/", page))
+        rows.append((100 + i, "https://b.example/", f"<h1>Saying</h1><div class=x>A short saying, number {i}</div>"))
+        rows.append((200 + i, "https://c.example/", f"<div class=x><ul>{menu}</ul></div>"))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1))
+    got = {r.page_id: r.text for r in pages.main_text(table, by_name=False).collect()}
+    for i in range(12):
+        assert got[i] == pages.Page(story.format(i)).text()
+        assert got[100 + i] == f"Saying\n\nA short saying, number {i}"
+        assert got[200 + i].startswith(f"Topic {i} 0")
+
+
+def test_many_open_elements_take_little_time():
+    """Invented page with thousands of tags that never end, and a very long text."""
+    text = pages.Page("<p>" + "<span>a<hr>" * 5000 + "<p>" + "word " * 400_000).text()
+    assert text.startswith("a\n\na") and text.count("word") == 400_000
+
+
 def test_a_story_outside_articles_stays():
     """Invented page: many teasers together are longer than the story, none of them alone."""
     teasers = "".join(f"<article><h3>Next {i}</h3><p>Read this too</p></article>" for i in range(20))
