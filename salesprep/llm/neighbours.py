@@ -30,6 +30,7 @@ NEAREST = 10
 RECALL = 0.97  # aimed at, so that the queries not sampled reach 0.9 too
 CALIBRATED = 200  # queries whose true neighbours are found
 SLICE = 4096  # rows of a leaf that are searched together, and queries that search them
+BLOCK = 256  # queries whose distances to a slice are held at once
 SEED = 11
 
 
@@ -116,20 +117,34 @@ def _stacked(vectors: pd.Series) -> np.ndarray:
 
 
 def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest of ``rows`` to each query, itself left out; ties to smaller ids."""
-    found = []
-    if len(queries) and len(rows):
-        if rows["id"].duplicated().any():  # a row that stands twice is one neighbour
-            rows = rows[~rows.assign(vector=rows["vector"].map(bytes)).duplicated(["id", "vector"])]
-        vectors, ids = _stacked(rows["vector"]), rows["id"].to_numpy()
-        for query, vector in zip(queries["query"], _stacked(queries["vector"]), strict=True):
-            away = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
-            away[ids == query] = np.inf
-            near = np.flatnonzero(away <= np.partition(away, min(k, len(away)) - 1)[min(k, len(away)) - 1])
-            near = near[np.lexsort((ids[near], away[near]))][:k]
-            near = near[away[near] < np.inf]
-            found.append(pd.DataFrame({"query": query, "id": ids[near], "score": away[near]}))
-    return pd.concat(found) if found else pd.DataFrame({"query": [], "id": [], "score": []})
+    """The ``k`` nearest of ``rows`` to each query, itself left out; ties to smaller ids.
+
+    One matrix product gives all distances of a block of queries up to rounding;
+    those that may be among the nearest are then computed exactly.
+    """
+    if not len(queries) or not len(rows):
+        return pd.DataFrame({"query": [], "id": [], "score": []})
+    if rows["id"].duplicated().any():  # a row that stands twice is one neighbour
+        rows = rows[~rows.assign(vector=rows["vector"].map(bytes)).duplicated(["id", "vector"])]
+    vectors, ids = _stacked(rows["vector"]), rows["id"].to_numpy()
+    asked, names = _stacked(queries["vector"]), queries["query"].to_numpy()
+    squares, last = (vectors**2).sum(axis=1), min(k, len(ids)) - 1
+    owners, near_ids, scores = [], [], []
+    for start in range(0, len(asked), BLOCK):
+        block = asked[start : start + BLOCK]
+        rough = squares - 2 * block @ vectors.T
+        rough[names[start : start + BLOCK, None] == ids] = np.inf
+        rounding = 1e-9 * ((block**2).sum(axis=1) + squares.max())
+        limits = np.partition(rough, last, axis=1)[:, last] + rounding
+        for query, vector, some, limit in zip(names[start : start + BLOCK], block, rough, limits, strict=True):
+            near = np.flatnonzero(~(some > limit) & (ids != query))
+            away = np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))
+            best = np.lexsort((ids[near], away))[:k]
+            best = best[away[best] < np.inf]
+            owners.append(np.full(len(best), query))
+            near_ids.append(ids[near[best]])
+            scores.append(away[best])
+    return pd.DataFrame({"query": np.concatenate(owners), "id": np.concatenate(near_ids), "score": np.concatenate(scores)})
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

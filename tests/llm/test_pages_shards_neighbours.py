@@ -196,6 +196,21 @@ def test_neighbours_against_all_rows(spark, monkeypatch, slice_rows):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e-3, 1e160])
+def test_distances_of_a_slice_are_exact(scale):
+    """Far from the origin, with equal vectors, a repeated id and squares that overflow."""
+    vectors = (np.random.default_rng(8).integers(0, 4, size=(600, 3)) + 1000.0) * scale
+    rows = pd.DataFrame({"id": np.arange(600) // 2 * 2, "vector": list(vectors)})
+    asked = rows[:300:2].rename(columns={"id": "query"})
+    got = neighbours._nearest(asked, rows, 10)
+    with np.errstate(over="ignore"):
+        for query, vector in zip(asked["query"], asked["vector"], strict=True):
+            others = {(float(np.sqrt(((v - vector) ** 2).sum())), i, tuple(v)) for i, v in zip(rows["id"], vectors, strict=True) if i != query}
+            want = [(i, away) for away, i, _ in sorted(others)[:10] if away < np.inf]
+            own = got[got["query"] == query]
+            assert list(zip(own["id"], own["score"], strict=True)) == want
+
+
 def test_a_query_visits_enough_leaves_for_all_its_neighbours():
     tree = neighbours.Tree(np.random.default_rng(5).normal(size=(2000, 4)))
     sizes = {leaf: leaf % 3 for leaf in range(tree.leaves)}  # hardly any rows, some leaves without
