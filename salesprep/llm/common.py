@@ -103,7 +103,10 @@ def ranked(
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:
-    """Whether a row is kept for measuring: the CRC-32 of its key falls in ``fold``."""
+    """Whether a row is kept for measuring: the CRC-32 of its key falls in ``fold``.
+
+    NULL for rows without a key, which are neither learned from nor measured.
+    """
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
 
 
