@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from salesprep.operators.combine import null_safe_left_join
+from salesprep.operators.combine import left_join, null_safe_left_join
 from salesprep.plans import detail, feeds, quality, reports, returns, summary
 
 
@@ -80,3 +80,38 @@ def test_null_keys_do_not_gather_in_one_task(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+@pytest.fixture
+def no_small_joins(spark):
+    """Joins as they are planned where no side is small enough to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffled_rows(df) -> int:
+    """Rows that the shuffles of ``df`` wrote when it last ran."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    seen, waiting = [], [df._jdf.queryExecution().executedPlan().finalPhysicalPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            seen.append(node.metrics().apply("shuffleRecordsWritten").value())
+        below = [node.plan()] if node.nodeName() in ("ShuffleQueryStage", "BroadcastQueryStage") else []
+        waiting += below or [node.children().apply(i) for i in range(node.children().size())]
+    return sum(seen)
+
+
+def test_lines_without_a_match_are_not_shuffled(spark, no_small_joins):
+    # made-up lines: one in a hundred has a claim, some have no order id
+    lines = spark.range(20000).selectExpr("id row_id", "if(id % 7 = 0, null, concat('o', id)) order_id", "'p' product_id")
+    claims = spark.range(0, 20000, 100).selectExpr("concat('o', id) order_id", "'p' product_id", "id claim_id")
+    keys = ["order_id", "product_id"]
+    joined = left_join(lines, claims, keys, spread_by=["row_id"], few_matches=True)
+    plain = left_join(lines, claims, keys)
+    assert joined.schema == plain.schema
+    assert sorted(joined.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert shuffled_rows(joined) < 2000 < 20000 <= shuffled_rows(plain)
