@@ -138,7 +138,7 @@ def lines_left_join_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Every conformed line with its matching claims (NULL claim columns if none)."""
     src = Sources.from_folder(spark, folder)
     claims = src.claims.select(*CLAIM_COLUMNS)
-    return left_join(union_lines(src), claims, list(JOIN_KEYS), spread_by=["row_id"])
+    return left_join(union_lines(src), claims, list(JOIN_KEYS), spread_by=["row_id"], few_matches=True)
 
 
 def lines_right_join_claims(spark: SparkSession, folder: str) -> DataFrame:
