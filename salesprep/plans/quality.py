@@ -20,7 +20,7 @@ from salesprep.functions.columns import (
     strict_decimal,
     strict_iso_date,
 )
-from salesprep.operators.combine import left_join
+from salesprep.operators.combine import left_join, mark_possible_repeat
 from salesprep.plans.detail import EXCLUDED_DISCOUNT, JOIN_KEYS, build_sales_detail
 from salesprep.plans.feeds import (
     CATALOG_STATE_CODES,
@@ -72,9 +72,14 @@ def feed_conflicts(feed_lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(feed_lines: DataFrame) -> DataFrame:
-    """(feed, order, product) groups of more than one row, with distinct row ids."""
-    keyed = feed_lines.filter(F.col("order_id").isNotNull())
-    groups = keyed.groupBy("feed", "order_id", "product_id").agg(
+    """(feed, order, product) groups of more than one row, with distinct row ids.
+
+    Most lines are alone in their group. They are left out by a hash before
+    the groups are built, so tasks keep few keys in memory.
+    """
+    keys = ["feed", "order_id", "product_id"]
+    keyed = feed_lines.filter(F.col("order_id").isNotNull()).select(*keys, "row_id")
+    groups = mark_possible_repeat(keyed, keys, "__maybe").where("__maybe").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("row_id").alias("distinct_rows")
     )
     return groups.filter(F.col("rows") > 1)

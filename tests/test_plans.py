@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from salesprep.operators.combine import left_join, null_safe_left_join
+from salesprep.operators.combine import left_join, mark_possible_repeat, null_safe_left_join
 from salesprep.plans import detail, feeds, quality, reports, returns, summary
 
 
@@ -115,3 +115,19 @@ def test_lines_without_a_match_are_not_shuffled(spark, no_small_joins):
     assert joined.schema == plain.schema
     assert sorted(joined.collect(), key=str) == sorted(plain.collect(), key=str)
     assert shuffled_rows(joined) < 2000 < 20000 <= shuffled_rows(plain)
+
+
+def test_possible_repeats_include_every_repeat_and_few_others(spark):
+    single = [(i, f"o{i}") for i in range(2000)]
+    repeated = [(-1, "x"), (-2, None), (None, None)]
+    rows = spark.createDataFrame(single + repeated * 2, "n long, o string")
+    marked = [(r.n, r.o) for r in mark_possible_repeat(rows, ["n", "o"], "maybe").where("maybe").collect()]
+    assert all(marked.count(row) == 2 for row in repeated)
+    assert len(marked) < 20
+
+
+def test_groups_are_built_of_possible_repeats_only(spark):
+    rows = [("w", f"o{i}", "p", i) for i in range(500)] + [("w", "o1", "p", 1), ("w", "o2", "p", 900), ("w", None, "p", 3), ("w", None, "p", 4)]
+    groups = quality.repeated_lines(spark.createDataFrame(rows, "feed string, order_id string, product_id string, row_id long"))
+    assert {(r.order_id, r["rows"], r.distinct_rows) for r in groups.collect()} == {("o1", 2, 1), ("o2", 2, 2)}
+    assert "bitmap_construct_agg" in groups._jdf.queryExecution().optimizedPlan().toString()
