@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesprep.operators.combine import split_by_possible_match
 from salesprep.sources.sinks import table_locations
 
 LINE_KEY = ("feed", "row_id")
@@ -46,7 +47,8 @@ def delivery_changes(before: DataFrame, after: DataFrame, key: Sequence[str] = L
 
     def rows(lines: DataFrame, name: str) -> DataFrame:
         row = F.min_by(F.struct(*values), _row_hash(values))
-        return lines.join(changed, key, "left_semi").groupBy(*key).agg(row.alias(name))
+        maybe, _ = split_by_possible_match(lines, changed, key)
+        return maybe.join(changed, key, "left_semi").groupBy(*key).agg(row.alias(name))
 
     differing = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]
     columns = rows(before, "old").join(rows(after, "new"), key).select(*key, F.array_compact(F.array(*differing)).alias("changed_columns"))
@@ -57,14 +59,16 @@ def apply_delivery(spark: SparkSession, table: str, after: DataFrame, changes: D
     """Bring the stored lines of ``table`` up to date with the delivery ``after``.
 
     ``changes`` must be stored if it is needed afterwards, as it is found by
-    reading ``table``. Lines without a change are copied as they are. The new rows go to a new
+    reading ``table``. Lines without a change are copied as they are, without a shuffle. The new rows go to a new
     folder and the table then switches to it, so readers never see half of them.
     """
     key = list(key)
     stored = spark.table(table)
-    kept = stored.join(changes.where("change <> 'added'"), key, "left_anti")
-    arrived = after.join(changes.where("change <> 'withdrawn'"), key, "left_semi").dropDuplicates(key)
+    replaced, sent = changes.where("change <> 'added'"), changes.where("change <> 'withdrawn'")
+    maybe, other = split_by_possible_match(stored, replaced, key)
+    kept = maybe.join(replaced, key, "left_anti").select(*stored.columns).unionByName(other)
+    arrived = split_by_possible_match(after, sent, key)[0].join(sent, key, "left_semi").dropDuplicates(key)
     path = f"{table_locations(spark, [table])[table]}_{uuid.uuid4().hex}"
-    kept.select(*stored.columns).unionByName(arrived).write.parquet(path)
+    kept.unionByName(arrived).write.parquet(path)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)

@@ -68,6 +68,8 @@ def test_a_delivery_brings_stored_lines_up_to_date(spark):
         ("w", 2, "changed", ("quantity", "state")), ("w", 3, "changed", ("quantity", "state")),
         ("w", 4, "withdrawn", ()), ("w", 5, "added", ()), ("e", 1, "changed", ("state",)),
     }
+    plan = deliveries.delivery_changes(spark.table(table), new)._jdf.queryExecution().optimizedPlan().toString()
+    assert "bitmap_construct_agg" in plan  # only lines that may have changed are shuffled whole
     deliveries.apply_delivery(spark, table, new, changes)
     assert sorted(map(tuple, spark.table(table).collect()), key=str) == sorted(set(after), key=str)
     assert deliveries.delivery_changes(spark.table(table), new).count() == 0
