@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from salesprep.operators.combine import null_safe_left_join
 from salesprep.plans import curated, feeds, jobs, models, reports
 from salesprep.plans.detail import build_sales_detail
+from salesprep.plans.quality import one_row_per_delivery
 from salesprep.plans.summary import build_annual_vs_quota
 from salesprep.sources.sinks import ensure_database, work_path
 from salesprep.sources.tables import Sources
@@ -29,6 +31,27 @@ def test_misrouted_lines_give_way_to_the_home_office(spark):
     }
 
 
+def test_lines_meet_their_claims_where_copies_were_compared(spark):
+    rows = [(1, "orders_central", "CE-1", "p1"), (2, "orders_east", "CE-1", "p1"), (3, "orders_east", None, "p1")]
+    lines = spark.createDataFrame(rows, "row_id long, feed string, order_id string, product_id string")
+    claims = spark.createDataFrame([("CE-1", "p1", 2)], "order_id string, product_id string, claims long")
+    kept = curated.without_misrouted_copies(lines.withColumn("home", curated.home_feed()))
+    known = null_safe_left_join(kept.hint("merge"), claims, ["order_id", "product_id"])
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each side
+    assert {(r.row_id, r.claims) for r in known.collect()} == {(1, 2), (3, None)}
+
+
+def test_rows_without_copies_are_delivered_once_too(spark):
+    """Invented deliveries: a repeated row, two rows without an id, and the same id in two feeds."""
+    names = ", ".join(f"{n} {t}" for n, t in feeds.LINE_COLUMNS)
+    ids = [("w", 1), ("w", 1), ("w", 2), ("e", 2), ("e", None), ("e", None)]
+    rows = spark.createDataFrame([(f, i, *[None] * (len(feeds.LINE_COLUMNS) - 1)) for f, i in ids], f"feed string, {names}")
+    got = one_row_per_delivery(rows, few_copies=True)
+    assert got.columns == one_row_per_delivery(rows).columns
+    assert sorted(map(str, ((r.feed, r.row_id) for r in got.collect()))) == sorted(map(str, set(ids)))
+
+
 def test_state_codes(spark):
     df = spark.createDataFrame([("  new YORK\t",), ("TX",), ("Ontario ",), (None,), ("",)], "state string")
     got = [r[0] for r in df.select(curated.state_code("state", curated.POSTAL_CODES)).collect()]
