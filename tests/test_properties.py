@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salesprep.operators.aggregate import summarize
-from salesprep.operators.combine import null_safe_left_join, union_by_name, unpivot
+from salesprep.operators.combine import null_safe_left_join, right_join, union_by_name, unpivot
 from salesprep.plans.detail import detail_with_claims
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -82,3 +82,11 @@ def test_summary_totals_equal_detail_totals(spark, lines, claims):
     kept = [r for r in lines if not (17 <= (r[4] or 0.0) <= 18)]
     assert detail.filter(F.col("discount").between(17, 18)).count() == 0
     assert detail.select("row_id").distinct().count() == len({r[0] for r in kept})
+
+
+def test_right_join_of_few_matches_shuffles_only_those(spark):
+    left = spark.range(1000).select(F.when(F.col("id") > 5, F.col("id").cast("string")).alias("k"), F.col("id").alias("l"))
+    right = spark.createDataFrame([("7", 1), ("7", 2), ("x", 3), (None, 4)], "k string, r int").hint("merge")
+    got = right_join(left, right, ["k"], few_matches=True)
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, right_join(left, right, ["k"]).collect())))
+    assert "LeftSemi" not in got._jdf.queryExecution().executedPlan().toString()
