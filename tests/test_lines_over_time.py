@@ -148,3 +148,21 @@ def test_alerts_come_once_the_due_date_has_passed(spark, tmp_path):
         alerts = spark.read.schema("row_id long, due_date date").parquet(f"{tmp_path}/alerts").collect()
         seen.append(sorted((r.row_id, str(r.due_date)) for r in alerts))
     assert seen == [[], [], [(2, "2020-01-15")], [(2, "2020-01-15"), (3, "2020-01-16")]]
+
+
+def test_only_orders_without_a_shipment_wait_for_the_next_events(spark, tmp_path):
+    """Made-up events; line 3's shipment arrives before its order of the same day."""
+    batches = [
+        [("ordered", "2020-01-01", n) for n in (1, 2, 4)] + [("shipped", "2020-01-03", 1), ("shipped", "2020-01-04", 3)],
+        [("ordered", "2020-01-04", 3), ("shipped", "2020-01-16", 4), ("ordered", "2020-03-01", 5)],
+    ]
+    waiting = []
+    for number, batch in enumerate(batches):
+        rows = [(kind, dt.date.fromisoformat(day), "w", n, "o") for kind, day, n in batch]
+        spark.createDataFrame(rows, jobs.EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/events")
+        stream = spark.readStream.schema(jobs.EVENT_SCHEMA).parquet(f"{tmp_path}/events")
+        jobs.unshipped_alerts(stream, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint").awaitTermination()
+        kept = spark.read.parquet(f"{tmp_path}/checkpoint/waiting/{number}").where("not overdue").collect()
+        waiting.append(sorted((r.kind, r.row_id) for r in kept))
+    assert waiting == [[("ordered", 2), ("ordered", 4), ("shipped", 3)], [("ordered", 5)]]
+    assert sorted(r.row_id for r in spark.read.parquet(f"{tmp_path}/alerts").collect()) == [2, 4]
