@@ -130,6 +130,16 @@ def test_dates_in_the_reserve_are_whole_days(spark):
     assert (row.claimed_sales, row.later_sales) == (100.0, 100.0)
 
 
+def test_lone_lines_are_told_from_the_others(spark):
+    """Made-up lines: 1 is alone, 2 came twice, 3 has a claim, 4 came from two offices, 5 and 6 lack a key."""
+    rows = [("orders_west", 1, "WE-1", "p"), ("orders_west", 2, "WE-2", "p"), ("orders_west", 2, "WE-2", "p"), ("orders_west", 3, "WE-3", "p"),
+            ("orders_west", 4, "WE-4", "p"), ("orders_east", 4, "WE-4", "p"), ("orders_west", 5, None, "p"), ("orders_east", 6, "WE-6", None)]
+    lines = spark.createDataFrame(rows, "feed string, row_id long, order_id string, product_id string")
+    claims = spark.createDataFrame([("WE-3", "p"), (None, "p")], "order_id string, product_id string")
+    others, lone = (sorted(r.row_id for r in part.collect()) for part in curated.split_lone_lines(lines, claims))
+    assert (others, lone) == ([2, 2, 3, 4, 4], [1, 5, 6])
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_star_tables_give_back_every_line(spark, request, tables):
     folder = request.getfixturevalue(tables)
